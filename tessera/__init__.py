@@ -22,3 +22,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run in Python workers (pandas UDFs, group
+# functions) are shipped by value, so executors need no installed copy.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -26,4 +26,4 @@ def parse_date(c: Column, layout: str) -> Column:
     """The date a string names in the given layout, else NULL."""
     shape, pattern = LAYOUTS[layout]
     s = strip_ws(c)
-    return F.when(s.rlike(shape), F.try_to_date(s, F.lit(pattern)))
+    return F.when(s.rlike(shape), F.try_to_date(s, pattern))

@@ -53,6 +53,41 @@ HOUSING_SCHEMA = T.StructType([
     T.StructField("medv", T.DoubleType()),
 ])
 
+SCREENINGS_SCHEMA = T.StructType([
+    T.StructField("screening_id", T.LongType()),
+    T.StructField("preg", T.IntegerType()),
+    T.StructField("plas", T.IntegerType()),
+    T.StructField("pres", T.IntegerType()),
+    T.StructField("skin", T.IntegerType()),
+    T.StructField("test", T.IntegerType()),
+    T.StructField("mass", T.DoubleType()),
+    T.StructField("pedi", T.DoubleType()),
+    T.StructField("age", T.IntegerType()),
+    T.StructField("class", T.IntegerType()),
+])
+
+FLOWER_SCHEMA = T.StructType([
+    T.StructField("sample_id", T.LongType()),
+    T.StructField("sepal_length", T.DoubleType()),
+    T.StructField("sepal_width", T.DoubleType()),
+    T.StructField("petal_length", T.DoubleType()),
+    T.StructField("petal_width", T.DoubleType()),
+    T.StructField("species", T.StringType()),
+])
+
+DATE_PAIRS_SCHEMA = T.StructType([
+    T.StructField("pair_id", T.LongType()),
+    T.StructField("date1", T.StringType()),
+    T.StructField("date2", T.StringType()),
+    T.StructField("us_date", T.StringType()),
+    T.StructField("iso_date", T.StringType()),
+])
+
+CATEGORY_LISTS_SCHEMA = T.StructType([
+    T.StructField("list_id", T.LongType()),
+    T.StructField("categories", T.StringType()),
+])
+
 # Numeric housing columns in schema order; medv is the regression target.
 HOUSING_NUMERIC = ("crim", "zn", "indus", "chas", "nox", "rm", "age", "dis",
                    "rad", "tax", "ptratio", "lstat", "medv")
@@ -67,6 +102,10 @@ FLOWER_MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 DECLARED_SCHEMAS = {
     "bid_log": BID_LOG_SCHEMA,
     "housing_tracts": HOUSING_SCHEMA,
+    "screenings": SCREENINGS_SCHEMA,
+    "flower_measurements": FLOWER_SCHEMA,
+    "date_pairs": DATE_PAIRS_SCHEMA,
+    "category_lists": CATEGORY_LISTS_SCHEMA,
 }
 
 
