@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Values are summed as wide decimals, so a total does not depend on the order
+# in which a format hands rows back.
+EXACT_SUM = "decimal(38,9)"
 
 
 def write_format(df: DataFrame, fmt: str, path: str) -> None:
@@ -43,7 +46,7 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
 
 def roundtrip_report(spark: SparkSession, df: DataFrame, schema: T.StructType, folder: str,
                      key: str, value: str, formats=("json", "orc")) -> DataFrame:
-    """Per format: rows read, distinct keys, sum of values, and whether rows are unchanged.
+    """Per format: rows read, distinct keys, exact sum of values, and whether rows are unchanged.
 
     The first row describes ``df`` itself as read (format ``parquet``).
     """
@@ -55,7 +58,8 @@ def roundtrip_report(spark: SparkSession, df: DataFrame, schema: T.StructType, f
         frames.append((fmt, back, same_rows(df, back)))
     stats = [
         frame.agg(F.lit(fmt).alias("format"), F.count("*").alias("rows"),
-                  F.count_distinct(key).alias(f"{key}s"), F.sum(value).alias(f"{value}_sum"),
+                  F.count_distinct(key).alias(f"{key}s"),
+                  F.sum(F.col(value).cast(EXACT_SUM)).cast("double").alias(f"{value}_sum"),
                   F.lit(equal).alias("same_rows"))
         for fmt, frame, equal in frames]
     return reduce(lambda x, y: x.unionByName(y), stats)
