@@ -1,9 +1,9 @@
 """Ordinary least squares on Spark, with diagnostics.
 
 The fit needs only the means and the covariance matrix of the predictors and
-the label.  Those come from one aggregate of Spark's numerically stable
-``avg`` and ``covar_samp`` (partial aggregation, so any number of rows and any
-skew), and the p x p system is solved on the driver.  Solving uses a
+the label.  Those come from MLlib's vectorised tree aggregates (``Summarizer``
+and ``Correlation``; partial aggregation, so any number of rows and any skew),
+and the p x p system is solved on the driver.  Solving uses a
 pseudo-inverse of the standardised matrix: a collinear or constant predictor
 still gives a least-squares fit whose predictions are unique, and the rank
 tells whether standard errors exist.
@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -158,25 +160,31 @@ class LinearFit:
 
 
 def moments(df: DataFrame, terms: Sequence[Term], label: str) -> dict:
-    """Count, means and sample covariances of predictors and label, one pass."""
+    """Count, means and sample covariances of the terms and the label.
+
+    The terms and label are assembled into one vector per row; MLlib's
+    ``Summarizer`` gives count, means and variances, and ``Correlation`` the
+    correlation matrix (from a centred Gramian).  Both are tree aggregates
+    with one dense buffer per task, so the cost grows with rows times terms
+    squared and nothing but the k x k result reaches the driver.
+    """
+    names = [f"x{i}" for i in range(len(terms))] + ["y"]
     cols = [t.expr().alias(f"x{i}") for i, t in enumerate(terms)]
     data = df.select(*cols, F.col(label).cast("double").alias("y"))
-    names = [f"x{i}" for i in range(len(terms))] + ["y"]
-    aggs = [F.count("*").alias("n")]
-    aggs += [F.avg(c).alias(f"m_{c}") for c in names]
-    for i, a in enumerate(names):
-        for b in names[i:]:
-            aggs.append(F.covar_samp(a, b).alias(f"c_{a}_{b}"))
-    row = data.agg(*aggs).first()
-    k = len(terms)
-    n = int(row["n"])
-    cov = np.zeros((k + 1, k + 1))
-    for i, a in enumerate(names):
-        for j in range(i, len(names)):
-            b = names[j]
-            v = row[f"c_{a}_{b}"]
-            cov[i, j] = cov[j, i] = 0.0 if v is None or n < 2 else v
-    means = np.array([row[f"m_{c}"] or 0.0 for c in names])
+    vectors = VectorAssembler(inputCols=names, outputCol="v").transform(data).select("v")
+    summary = (vectors.select(Summarizer.metrics("count", "mean", "variance")
+                              .summary(F.col("v")).alias("s")).first()["s"])
+    n = int(summary["count"])
+    k = len(names)
+    if n < 2:
+        means = summary["mean"].toArray() if n else np.zeros(k)
+        return {"n": n, "means": np.nan_to_num(means), "cov": np.zeros((k, k))}
+    means = summary["mean"].toArray()
+    sd = np.sqrt(np.maximum(summary["variance"].toArray(), 0.0))
+    corr = Correlation.corr(vectors, "v").first()[0].toArray()
+    corr = np.nan_to_num(corr)
+    cov = corr * np.outer(sd, sd)
+    np.fill_diagonal(cov, sd * sd)
     return {"n": n, "means": means, "cov": cov}
 
 

@@ -10,8 +10,9 @@ given rank is found in three passes whose per-task work stays bounded:
 2. bracket every wanted rank with ``percentile_approx`` at slightly lower and
    higher percentages (one aggregate of small sketches);
 3. count the values below each bracket and rank only the distinct values
-   inside it (a broadcast join against the tiny bracket table, a map-side
-   pre-aggregation and a window per bracket).
+   inside it (a broadcast join against the tiny bracket table passing only
+   in-bracket values, a map-side pre-aggregation and a window per bracket),
+   both branches in one action.
 
 A bracket holds about ``6 n / accuracy`` values, so no task ever sees a whole
 column.  If the sketch ever missed its bound, the affected rank is recomputed
@@ -69,54 +70,61 @@ def _brackets(df: DataFrame, wanted: dict[str, list[int]], counts: dict[str, int
 def _select_in_brackets(spark: SparkSession, df: DataFrame,
                         brackets: dict[tuple[str, int], tuple[float | None, float | None]]
                         ) -> dict[tuple[str, int], tuple[float | None, bool]]:
-    """Exact value at each rank, searching only inside its bracket."""
+    """Exact value at each rank, searching only inside its bracket.
+
+    One action with two branches: an aggregate counting, per bracket, the
+    values below it (one row per bracket), and a broadcast join passing only
+    the values inside each bracket, pre-aggregated per distinct value.  A
+    running count per bracket, started at the count below it, finds the first
+    value reaching the rank.
+    """
     if not brackets:
         return {}
     targets = [(i, c, k, lo, hi) for i, ((c, k), (lo, hi)) in enumerate(brackets.items())]
     columns = sorted({c for _, c, _, _, _ in targets})
-
-    # Values strictly below each bracket, all targets in one aggregate.
-    below_aggs = []
-    for i, c, _, lo, _ in targets:
-        v = present(df, c).cast("double")
-        cond = F.lit(False) if lo is None else (v < F.lit(lo))
-        below_aggs.append(F.count_if(cond & v.isNotNull()).alias(f"t{i}"))
-    below_row = df.agg(*below_aggs).first()
-    below = {i: int(below_row[f"t{i}"]) for i, *_ in targets}
-
     target_schema = T.StructType([
         T.StructField("target", T.IntegerType()),
         T.StructField("column_name", T.StringType()),
         T.StructField("k", T.LongType()),
         T.StructField("lo", T.DoubleType()),
         T.StructField("hi", T.DoubleType()),
-        T.StructField("below", T.LongType()),
     ])
-    target_df = spark.createDataFrame(
-        [(i, c, k, lo, hi, below[i]) for i, c, k, lo, hi in targets], target_schema)
+    target_df = spark.createDataFrame(targets, target_schema)
+
+    below_entries = []
+    for i, c, _, lo, _ in targets:
+        v = present(df, c).cast("double")
+        below = F.count_if(v < F.lit(lo)) if lo is not None else F.lit(0).cast("bigint")
+        below_entries.append(F.struct(F.lit(i).alias("target"), below.alias("below")))
+    below_rows = df.agg(F.array(*below_entries).alias("b")).select(F.inline("b"))
 
     long_df = (df.select(*[present(df, c).cast("double").alias(c) for c in columns])
                .unpivot([], columns, "column_name", "value")
                .where(F.col("value").isNotNull()))
-    # The target table is bounded by columns x ranks, so broadcasting it is safe.
-    joined = long_df.join(
+    # The bracket table is bounded by columns x ranks, so broadcasting it is safe.
+    inside = long_df.join(
         F.broadcast(target_df),
         (long_df.column_name == target_df.column_name)
         & (target_df.lo.isNull() | (long_df.value >= target_df.lo))
         & (target_df.hi.isNull() | (long_df.value <= target_df.hi)))
-    counted = (joined.groupBy("target", "k", "below", "value").agg(F.count("*").alias("cnt")))
+    # In-bracket rows are few, so they are hashed by bracket once and the
+    # per-value count, the running count and the pick share that partitioning.
+    counted = (inside.select("target", "k", "value").repartition("target")
+               .groupBy("target", "k", "value").agg(F.count("*").alias("cnt")))
     w = (Window.partitionBy("target").orderBy("value")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = counted.withColumn("reach", F.col("below") + F.sum("cnt").over(w))
+    ranked = (counted.join(F.broadcast(below_rows), "target")
+              .withColumn("reach", F.col("below") + F.sum("cnt").over(w)))
     picked = (ranked.groupBy("target")
               .agg(F.min(F.when(F.col("reach") >= F.col("k"), F.col("value"))).alias("value"),
-                   F.max("reach").alias("reach"))
+                   F.max("reach").alias("reach"),
+                   F.max("below").alias("below"))
               .collect())
-    found = {r["target"]: (r["value"], r["reach"]) for r in picked}
+    found = {r["target"]: (r["value"], r["reach"], r["below"]) for r in picked}
     out = {}
-    for i, c, k, lo, hi in targets:
-        value, reach = found.get(i, (None, below[i]))
-        ok = below[i] < k and value is not None and reach is not None and reach >= k
+    for i, c, k, _, _ in targets:
+        value, reach, below = found.get(i, (None, None, None))
+        ok = value is not None and below is not None and below < k and reach >= k
         out[(c, k)] = (value, ok)
     return out
 
