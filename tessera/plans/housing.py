@@ -23,11 +23,12 @@ from tessera.operators.forest import (feature_importances, fit_classification_fo
 from tessera.operators.metrics import (confusion_metrics, mean_absolute_percentage_error,
                                        regression_metrics)
 from tessera.operators.pca import principal_components
-from tessera.operators.profile import equal_width_histogram
+from tessera.operators.profile import equal_width_histogram, summary_stats
 from tessera.operators.quantiles import approx_medians, interpolated_quantiles
 from tessera.operators.stats_tests import chi_square_independence, welch_t_test
 from tessera.session import new_work_dir
 from tessera.sources import csv as csv_source
+from tessera.sources.views import sql_over_tables
 from tessera.sources.tables import HOUSING_NUMERIC, HOUSING_PREDICTORS, housing
 
 SEED = 123
@@ -35,6 +36,11 @@ TRAIN_FRACTION = 0.7
 DERIVED = ("new_column1", "new_column2", "new_column3")
 
 
+def _present_sql(c: str) -> str:
+    """SQL for a column's value as double, NULL where it is NaN."""
+    return f"CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END"
+
+
 # ------------------------------------------------------------------ profiling
 
 def housing_medians_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,6 +48,30 @@ def housing_medians_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_medians(housing(spark, tables_dir), HOUSING_NUMERIC, accuracy=10_000)
 
 
+def housing_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of every numeric column.
+
+    The profile a first look at the table starts from: one aggregate for the
+    moments and extremes, and the exact quantile search for the quartiles
+    and median; NULL and NaN are skipped.
+    """
+    tracts = housing(spark, tables_dir)
+    q = interpolated_quantiles(tracts, HOUSING_NUMERIC, [0.25, 0.5, 0.75])
+    quartiles = spark.createDataFrame(
+        [(c, *qs) for c, (_, qs) in q.items()],
+        "column_name string, q1 double, median double, q3 double")
+    moments = summary_stats(tracts, HOUSING_NUMERIC)
+    return (moments.join(F.broadcast(quartiles), "column_name")
+            .select("column_name", "n", "mean", "stddev", "min", "q1", "median", "q3", "max"))
+
+
+HOUSING_SUMMARY_STATS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, "
+    f"min(v) AS min, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, "
+    f"quantile_cont(v, 0.75) AS q3, max(v) AS max "
+    f"FROM (SELECT {_present_sql(c)} AS v FROM housing_tracts)" for c in HOUSING_NUMERIC)
+
+
 def housing_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact interpolated quartiles and IQR of every numeric column."""
     q = interpolated_quantiles(housing(spark, tables_dir), HOUSING_NUMERIC, [0.25, 0.75])
@@ -51,10 +81,6 @@ def housing_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows, "column_name string, n bigint, q1 double, q3 double, iqr double")
 
 
-def _present_sql(c: str) -> str:
-    return f"CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END"
-
-
 HOUSING_QUARTILES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(v) AS n, quantile_cont(v, 0.25) AS q1, "
     f"quantile_cont(v, 0.75) AS q3, quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr "
@@ -83,9 +109,9 @@ GROUP BY g.bin, b.lo, b.w
 # ------------------------------------------------------ filters and projections
 
 def tracts_zn_over_5(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tracts with zn above 5 (NULL and NaN zn are dropped)."""
-    zn = F.col("zn")
-    return housing(spark, tables_dir).where((zn > 5) & ~F.isnan(zn))
+    """Tracts with zn above 5 (NULL and NaN zn are dropped), through the SQL API."""
+    return sql_over_tables(spark, tables_dir, ("housing_tracts",), """
+        SELECT * FROM housing_tracts WHERE zn > 5 AND NOT isnan(zn)""")
 
 
 TRACTS_ZN_OVER_5_SQL = "SELECT * FROM housing_tracts WHERE zn > 5 AND NOT isnan(zn)"
@@ -124,10 +150,13 @@ FROM housing_tracts
 # -------------------------------------------------------------- aggregations
 
 def chas_filtered_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For tracts with indus at most 5: sum of crim and mean of zn by chas."""
-    tracts = housing(spark, tables_dir)
-    return (tracts.where(F.col("indus") <= 5).groupBy("chas")
-            .agg(F.sum("crim").alias("crim_sum"), F.avg("zn").alias("zn_avg")))
+    """For tracts with indus at most 5: sum of crim and mean of zn by chas (SQL API).
+
+    The filter reaches the Parquet scan as a pushed predicate.
+    """
+    return sql_over_tables(spark, tables_dir, ("housing_tracts",), """
+        SELECT chas, sum(crim) AS crim_sum, avg(zn) AS zn_avg
+        FROM housing_tracts WHERE indus <= 5 GROUP BY chas""")
 
 
 CHAS_FILTERED_AGGREGATES_SQL = """
@@ -139,14 +168,15 @@ FROM housing_tracts WHERE indus <= 5 GROUP BY chas
 def chas_left_join_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-chas sum of crim left-joined to per-chas mean of zn on plain equality.
 
-    Both sides are aggregates with one row per chas value, so the join is
-    between two tiny tables; the NULL group finds no partner.
+    Stated in SQL over the registered table.  Both sides are aggregates with
+    one row per chas value, so the join is between two tiny tables (adaptive
+    execution broadcasts one side); the NULL group finds no partner.
     """
-    tracts = housing(spark, tables_dir)
-    left = tracts.groupBy("chas").agg(F.sum("crim").alias("crim_sum"))
-    right = tracts.groupBy("chas").agg(F.avg("zn").alias("zn_avg"))
-    joined = left.join(right, left["chas"] == right["chas"], "left")
-    return joined.select(left["chas"], "crim_sum", "zn_avg").distinct()
+    return sql_over_tables(spark, tables_dir, ("housing_tracts",), """
+        SELECT DISTINCT a.chas, a.crim_sum, b.zn_avg
+        FROM (SELECT chas, sum(crim) AS crim_sum FROM housing_tracts GROUP BY chas) a
+        LEFT JOIN (SELECT chas, avg(zn) AS zn_avg FROM housing_tracts GROUP BY chas) b
+          ON a.chas = b.chas""")
 
 
 CHAS_LEFT_JOIN_AGGREGATES_SQL = """
