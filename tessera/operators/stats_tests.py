@@ -64,7 +64,8 @@ def welch_t_test(df: DataFrame, value: Column, group: Column) -> DataFrame:
                                                     F.col("degrees_of_freedom")))
 
 
-def two_sample_ks(df: DataFrame, value: str, group: Column, buckets: int = 64) -> DataFrame:
+def two_sample_ks(df: DataFrame, value: str, group: Column, buckets: int | None = None
+                  ) -> DataFrame:
     """Kolmogorov-Smirnov statistic between the values of group 1 and group 0.
 
     F1(x) and F0(x) are the shares of each group's rows with value <= x; the
@@ -76,11 +77,15 @@ def two_sample_ks(df: DataFrame, value: str, group: Column, buckets: int = 64) -
     within each range only.
     """
     v = F.col(value)
+    if buckets is None:
+        # Value ranges grow with the cluster, so no range holds a large share.
+        buckets = max(64, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rows = df.where(v.isNotNull() & group.isin(0, 1)).select(v.alias("v"), group.alias("g"))
     splits_p = [i / buckets for i in range(1, buckets)]
     head = rows.agg(F.count_if(F.col("g") == 1).alias("n1"),
                     F.count_if(F.col("g") == 0).alias("n0"),
-                    F.percentile_approx(F.col("v").cast("double"), splits_p, 10_000)
+                    F.percentile_approx(F.col("v").cast("double"), splits_p,
+                                        max(10_000, 10 * buckets))
                     .alias("splits")).first()
     n1, n0 = int(head["n1"]), int(head["n0"])
     spark = df.sparkSession

@@ -26,7 +26,7 @@ from tessera.operators.pca import principal_components
 from tessera.operators.profile import equal_width_histogram, summary_stats
 from tessera.operators.quantiles import approx_medians, interpolated_quantiles
 from tessera.operators.stats_tests import chi_square_independence, welch_t_test
-from tessera.session import new_work_dir
+from tessera.session import checkpoint_root, new_work_dir
 from tessera.sources import csv as csv_source
 from tessera.sources.views import sql_over_tables
 from tessera.sources.tables import HOUSING_NUMERIC, HOUSING_PREDICTORS, housing
@@ -491,8 +491,16 @@ def housing_glm_mape(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_cleaned(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Cleaned tracts split 70/30 by keyed uniform of tract_id (seed 123)."""
-    tagged = cleaned_tracts(spark, tables_dir).withColumn("_split", split_label())
+    """Cleaned tracts split 70/30 by keyed uniform of tract_id (seed 123).
+
+    The cleaned, labelled table feeds several passes (levels, moments,
+    scoring, forests), so it is checkpointed once into the shared checkpoint
+    folder: later passes read it back instead of recomputing the cleaning,
+    and a lost executor costs no recomputation either.
+    """
+    checkpoint_root(spark)
+    tagged = (cleaned_tracts(spark, tables_dir).withColumn("_split", split_label())
+              .checkpoint(eager=True))
     train = tagged.where(F.col("_split") == "train").drop("_split")
     test = tagged.where(F.col("_split") == "test").drop("_split")
     return train, test

@@ -34,6 +34,10 @@ ARRIVAL_DELAY = "2 hours"
 # A record is on time when it arrives before its hour ends plus this allowance.
 LATE_ALLOWANCE_HOURS = 24
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = ("org.apache.spark.sql.execution.streaming.state."
+                       "RocksDBStateStoreProvider")
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -50,9 +54,17 @@ def exact_path_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (spilling to local disk, snapshotted to the
+    checkpoint) unless the session already chose a state store."""
+    if not spark.conf.get(STATE_STORE, None) or "HDFSBacked" in spark.conf.get(STATE_STORE):
+        spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
+
+
 def bid_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None
                ) -> DataFrame:
     """Bid records arriving as Parquet files under ``source``, with the declared schema."""
+    use_disk_backed_state(spark)
     reader = spark.readStream.schema(BID_LOG_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
