@@ -129,6 +129,47 @@ def _select_in_brackets(spark: SparkSession, df: DataFrame,
     return out
 
 
+def _select_small_brackets(spark: SparkSession, df: DataFrame,
+                           brackets: dict[tuple[str, int], tuple[float | None, float | None]]
+                           ) -> dict[tuple[str, int], tuple[float | None, bool]]:
+    """The same search when all brackets together hold few values.
+
+    One global aggregate returns, per bracket, the count below it and the
+    values inside it; the running count is walked on the driver.  Only used
+    when the brackets' total size is bounded (see ``values_at_ranks``).
+    """
+    if not brackets:
+        return {}
+    targets = [(i, c, k, lo, hi) for i, ((c, k), (lo, hi)) in enumerate(brackets.items())]
+    aggs = []
+    for i, c, _, lo, hi in targets:
+        v = present(df, c).cast("double")
+        inside = v.isNotNull()
+        if lo is not None:
+            inside = inside & (v >= F.lit(lo))
+        if hi is not None:
+            inside = inside & (v <= F.lit(hi))
+        below = F.count_if(v < F.lit(lo)) if lo is not None else F.lit(0)
+        aggs += [below.alias(f"b{i}"), F.collect_list(F.when(inside, v)).alias(f"v{i}")]
+    row = df.agg(*aggs).first()
+    out = {}
+    for i, c, k, _, _ in targets:
+        reach = int(row[f"b{i}"])
+        value = None
+        if reach < k:
+            for v in sorted(row[f"v{i}"]):
+                reach += 1
+                if reach >= k:
+                    value = v
+                    break
+        out[(c, k)] = (value, value is not None)
+    return out
+
+
+# Brackets holding at most this many values in total are searched on the driver.
+SMALL_BRACKETS = 200_000
+
+
 def values_at_ranks(df: DataFrame, wanted: dict[str, Iterable[int]],
                     counts: dict[str, int] | None = None,
                     accuracy: int = DEFAULT_ACCURACY) -> dict[tuple[str, int], float]:
@@ -139,7 +180,11 @@ def values_at_ranks(df: DataFrame, wanted: dict[str, Iterable[int]],
         counts = present_counts(df, list(wanted))
     wanted = {c: [k for k in ks if 1 <= k <= counts[c]] for c, ks in wanted.items()}
     wanted = {c: ks for c, ks in wanted.items() if ks}
-    result = _select_in_brackets(spark, df, _brackets(df, wanted, counts, accuracy))
+    brackets = _brackets(df, wanted, counts, accuracy)
+    # A bracket holds about 6 n / accuracy values (sketch error on both sides).
+    bound = sum(6.0 * counts[c] / accuracy + 2 for c, _ in brackets)
+    select = _select_small_brackets if bound <= SMALL_BRACKETS else _select_in_brackets
+    result = select(spark, df, brackets)
     missed = {key: (None, None) for key, (_, ok) in result.items() if not ok}
     if missed:
         result.update(_select_in_brackets(spark, df, missed))

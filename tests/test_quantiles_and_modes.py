@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import clean
 from tessera.operators.aggregate import column_modes
+from tessera.operators import quantiles
 from tessera.operators.quantiles import (interpolated_quantiles, lower_medians,
                                          values_at_ranks)
 
@@ -42,8 +43,11 @@ def test_empty_column_gives_null_quantiles(spark):
     assert interpolated_quantiles(df, ["x"], [0.25])["x"] == (0, [None])
 
 
+@pytest.mark.parametrize("small_limit", [0, 200_000])
 @pytest.mark.parametrize("accuracy", [10, 1_000, 200_000])
-def test_exact_ranks_match_numpy_whatever_the_sketch_accuracy(spark, accuracy):
+def test_exact_ranks_match_numpy_whatever_the_sketch_accuracy(spark, accuracy, small_limit,
+                                                               monkeypatch):
+    monkeypatch.setattr(quantiles, "SMALL_BRACKETS", small_limit)
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.lognormal(size=3000), np.full(500, 2.5), rng.integers(0, 5, 400)])
     df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(7)
