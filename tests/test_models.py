@@ -159,3 +159,10 @@ def test_welch_and_chi_square_against_direct_formulas(spark, sf001):
     assert math.isclose(c.statistic, stat, rel_tol=1e-9)
     assert c.degrees_of_freedom == (tab.shape[0] - 1) * (tab.shape[1] - 1)
     assert 0 <= c.p_value <= 1
+
+
+def test_evaluation_with_training_only_cleaning(spark, sf001):
+    full = housing.housing_glm_evaluation(spark, sf001).first()
+    held = housing.housing_glm_evaluation_train_cleaning(spark, sf001).first()
+    assert held.n_train == full.n_train and held.n_test <= full.n_test
+    assert held.mse > 0 and 0 < held.r2 <= 1
