@@ -15,9 +15,12 @@ from tessera.sources.tables import category_lists
 
 
 def category_split_array(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each list split at every comma into an array of its parts."""
-    return category_lists(spark, tables_dir).select(
-        "list_id", split_parts(F.col("categories")).alias("categories"))
+    """Each list split at every comma into an array of its parts (a SQL expression).
+
+    The limit -1 keeps trailing empty parts.
+    """
+    return category_lists(spark, tables_dir).selectExpr(
+        "list_id", "split(categories, ',', -1) AS categories")
 
 
 CATEGORY_SPLIT_ARRAY_SQL = (
