@@ -96,6 +96,7 @@ BIDS_MISSING_BIDDER_SQL = "SELECT * FROM bid_log WHERE bidder IS NULL"
 
 
 def distinct_auction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct auction ids."""
     return bid_log(spark, tables_dir).select("auctionid").distinct()
 
 

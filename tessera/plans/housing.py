@@ -118,6 +118,7 @@ TRACTS_ZN_OVER_5_SQL = "SELECT * FROM housing_tracts WHERE zn > 5 AND NOT isnan(
 
 
 def housing_without_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tracts without the target column medv, every row and other column kept."""
     return housing(spark, tables_dir).drop("medv")
 
 
@@ -135,6 +136,7 @@ def with_ptratio_transforms(df: DataFrame) -> DataFrame:
 
 
 def ptratio_transforms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Square, natural log and exp of the square root of ptratio for every tract."""
     tracts = housing(spark, tables_dir).select("tract_id", "ptratio")
     return with_ptratio_transforms(tracts)
 
@@ -200,10 +202,12 @@ def outlier_treated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def housing_outliers_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracts with numeric values outside one IQR beyond the quartiles blanked."""
     return outlier_treated(spark, tables_dir)
 
 
 def housing_outlier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per numeric column: quartiles, fences, values missing before and values the rule blanks."""
     tracts = housing(spark, tables_dir)
     return clean.outlier_counts(tracts, housing_fences(tracts))
 
@@ -301,6 +305,7 @@ def impute_mean_mode(treated: DataFrame) -> DataFrame:
 
 
 def housing_impute_mean_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outlier-treated tracts with numbers (as double) filled by their mean and var by its mode."""
     return impute_mean_mode(outlier_treated(spark, tables_dir))
 
 
@@ -321,6 +326,7 @@ def impute_median_mode(treated: DataFrame) -> DataFrame:
 
 
 def housing_impute_median_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outlier-treated tracts with numbers filled by their lower median and var by its mode."""
     return impute_median_mode(outlier_treated(spark, tables_dir))
 
 
@@ -436,6 +442,7 @@ def housing_glm_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def housing_glm_goodness_of_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deviances, dispersion, AIC, R-squared, adjusted R-squared and F of the medv model."""
     rows, model = numeric_fit(spark, tables_dir)
     rss = linear.residual_sum_of_squares(rows, model)
     return linear.goodness_of_fit(spark, model, rss)
@@ -454,6 +461,7 @@ def housing_glm_scored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def housing_leverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each used row's leverage in the medv model, flagged above 2p/n."""
     rows, model = numeric_fit(spark, tables_dir)
     h = model.leverage()
     cut = 2.0 * model.p / model.n if model.n else None
@@ -462,6 +470,7 @@ def housing_leverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def housing_cooks_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each used row's residual, leverage and Cook's distance in the medv model."""
     rows, model = numeric_fit(spark, tables_dir)
     rss = linear.residual_sum_of_squares(rows, model)
     p, n = model.p, model.n

@@ -66,6 +66,7 @@ def zero_as_missing_impute(df: DataFrame) -> DataFrame:
 
 
 def screening_zero_as_missing_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screenings with zero or missing readings filled by the column's lower median."""
     return zero_as_missing_impute(screenings(spark, tables_dir))
 
 

@@ -166,3 +166,30 @@ def test_evaluation_with_training_only_cleaning(spark, sf001):
     held = housing.housing_glm_evaluation_train_cleaning(spark, sf001).first()
     assert held.n_train == full.n_train and held.n_test <= full.n_test
     assert held.mse > 0 and 0 < held.r2 <= 1
+
+
+def test_formula_features_match_direct_design(spark, sf001):
+    out = housing.housing_formula_features(spark, sf001).toPandas()
+    cleaned = housing.cleaned_tracts(spark, sf001).toPandas()
+    levels = sorted(v for v in cleaned["var"].dropna().unique())[1:]
+    numeric = [c for c in cleaned.columns if c not in ("tract_id", "medv", "var")]
+    merged = out.merge(cleaned, on="tract_id").drop_duplicates("tract_id")
+    for _, row in merged.head(50).iterrows():
+        expected = [float(row[c]) for c in numeric[:12]] + [
+            1.0 if row["var"] == lv else 0.0 for lv in levels] + [
+            float(row[c]) for c in numeric[12:]]
+        assert np.allclose(row["features"], expected, equal_nan=True)
+        assert row["label"] == row["medv"]
+
+
+def test_pca_matches_numpy_eigenvectors(spark, sf001):
+    rows = housing.complete_numeric_rows(spark, sf001).toPandas()
+    x = rows[list(HOUSING_PREDICTORS)].astype(float).to_numpy()
+    corr = np.corrcoef(x, rowvar=False)
+    values, vectors = np.linalg.eigh(corr)
+    pcs = housing.housing_pca(spark, sf001).toPandas()
+    for comp, idx in ((1, -1), (2, -2)):
+        v = vectors[:, idx] * np.sign(vectors[np.argmax(np.abs(vectors[:, idx])), idx])
+        got = pcs[pcs["component"] == comp].set_index("column_name").loc[list(HOUSING_PREDICTORS)]
+        assert np.allclose(got["loading"], v, atol=1e-8)
+        assert np.allclose(got["explained_variance_ratio"], values[idx] / 12)
