@@ -47,10 +47,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     fresh temporary folder is made and registered; on a cluster a missing
     setting is an error, since a machine-local folder is not shared.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if sc.getCheckpointDir() is None:
+            # DataFrame.checkpoint() writes below the context's folder.
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
