@@ -14,9 +14,11 @@ given rank is found in three passes whose per-task work stays bounded:
    in-bracket values, a map-side pre-aggregation and a window per bracket),
    both branches in one action.
 
-A bracket holds about ``6 n / accuracy`` values, so no task ever sees a whole
-column.  If the sketch ever missed its bound, the affected rank is recomputed
-with an open bracket, so results are always exact.
+A bracket holds about ``6 n / accuracy`` values; a bracket expected to hold
+more than a couple of million is first narrowed by sketching only the values
+inside it, so no task ever ranks more than that, whatever the table size.
+If the sketch ever missed its bound, the affected rank is recomputed with an
+open bracket, so results are always exact.
 """
 
 from __future__ import annotations
@@ -168,6 +170,63 @@ def _select_small_brackets(spark: SparkSession, df: DataFrame,
 
 # Brackets holding at most this many values in total are searched on the driver.
 SMALL_BRACKETS = 200_000
+# A bracket expected to hold more values than this is narrowed before the search.
+MAX_BRACKET_ROWS = 2_000_000
+
+
+def _bracket_rows(n: int, accuracy: int) -> float:
+    """Values a bracket from a sketch over n values holds, at most (both sides)."""
+    return 6.0 * n / accuracy + 2
+
+
+def _narrow(df: DataFrame, brackets: dict[tuple[str, int], tuple[float | None, float | None]],
+            sizes: dict[tuple[str, int], float], accuracy: int
+            ) -> tuple[dict, dict]:
+    """Narrow wide brackets by sketching only the values inside them.
+
+    One pass counts, per bracket, the values below and inside it; a second
+    sketches the values inside at the rank's relative position.  Each round
+    shrinks a bracket by a factor of about accuracy / 6.
+    """
+    wide = [key for key, size in sizes.items() if size > MAX_BRACKET_ROWS]
+    if not wide:
+        return brackets, sizes
+    def inside(c, lo, hi):
+        v = present(df, c).cast("double")
+        cond = v.isNotNull()
+        if lo is not None:
+            cond = cond & (v >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (v <= F.lit(hi))
+        return v, cond
+    aggs = []
+    for i, (c, k) in enumerate(wide):
+        lo, hi = brackets[(c, k)]
+        v, cond = inside(c, lo, hi)
+        below = F.count_if(v < F.lit(lo)) if lo is not None else F.lit(0)
+        aggs += [below.alias(f"b{i}"), F.count_if(cond).alias(f"n{i}")]
+    row = df.agg(*aggs).first()
+    eps = 3.0 / accuracy
+    sketches, plan = [], []
+    for i, (c, k) in enumerate(wide):
+        lo, hi = brackets[(c, k)]
+        below, n_in = int(row[f"b{i}"]), int(row[f"n{i}"])
+        if n_in == 0 or not below < k <= below + n_in:
+            continue
+        rel = (k - below) / n_in
+        v, cond = inside(c, lo, hi)
+        pcts = [min(1.0, max(0.0, rel - eps)), min(1.0, max(0.0, rel + eps))]
+        sketches.append(F.percentile_approx(F.when(cond, v), pcts, accuracy).alias(f"s{i}"))
+        plan.append((i, c, k, lo, hi, rel, n_in))
+    if not sketches:
+        return brackets, {key: 0.0 for key in sizes}
+    srow = df.agg(*sketches).first()
+    brackets, sizes = dict(brackets), dict(sizes)
+    for i, c, k, lo, hi, rel, n_in in plan:
+        new_lo, new_hi = srow[f"s{i}"]
+        brackets[(c, k)] = (lo if rel - eps <= 0 else new_lo, hi if rel + eps >= 1 else new_hi)
+        sizes[(c, k)] = _bracket_rows(n_in, accuracy)
+    return brackets, sizes
 
 
 def values_at_ranks(df: DataFrame, wanted: dict[str, Iterable[int]],
@@ -181,8 +240,12 @@ def values_at_ranks(df: DataFrame, wanted: dict[str, Iterable[int]],
     wanted = {c: [k for k in ks if 1 <= k <= counts[c]] for c, ks in wanted.items()}
     wanted = {c: ks for c, ks in wanted.items() if ks}
     brackets = _brackets(df, wanted, counts, accuracy)
-    # A bracket holds about 6 n / accuracy values (sketch error on both sides).
-    bound = sum(6.0 * counts[c] / accuracy + 2 for c, _ in brackets)
+    sizes = {(c, k): _bracket_rows(counts[c], accuracy) for c, k in brackets}
+    for _ in range(4):
+        if all(size <= MAX_BRACKET_ROWS for size in sizes.values()):
+            break
+        brackets, sizes = _narrow(df, brackets, sizes, accuracy)
+    bound = sum(sizes.values())
     select = _select_small_brackets if bound <= SMALL_BRACKETS else _select_in_brackets
     result = select(spark, df, brackets)
     missed = {key: (None, None) for key, (_, ok) in result.items() if not ok}

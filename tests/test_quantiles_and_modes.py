@@ -43,11 +43,13 @@ def test_empty_column_gives_null_quantiles(spark):
     assert interpolated_quantiles(df, ["x"], [0.25])["x"] == (0, [None])
 
 
+@pytest.mark.parametrize("max_rows", [1, 2_000_000])
 @pytest.mark.parametrize("small_limit", [0, 200_000])
 @pytest.mark.parametrize("accuracy", [10, 1_000, 200_000])
 def test_exact_ranks_match_numpy_whatever_the_sketch_accuracy(spark, accuracy, small_limit,
-                                                               monkeypatch):
+                                                               max_rows, monkeypatch):
     monkeypatch.setattr(quantiles, "SMALL_BRACKETS", small_limit)
+    monkeypatch.setattr(quantiles, "MAX_BRACKET_ROWS", max_rows)
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.lognormal(size=3000), np.full(500, 2.5), rng.integers(0, 5, 400)])
     df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(7)
