@@ -12,7 +12,9 @@ given rank is found in three passes whose per-task work stays bounded:
 3. count the values below each bracket and rank only the distinct values
    inside it (a broadcast join against the tiny bracket table passing only
    in-bracket values, a map-side pre-aggregation and a window per bracket),
-   both branches in one action.
+   both branches in one action.  When all brackets together provably hold
+   few values, one aggregate collects them and the ranking is done on the
+   driver instead.
 
 A bracket holds about ``6 n / accuracy`` values; a bracket expected to hold
 more than a couple of million is first narrowed by sketching only the values
