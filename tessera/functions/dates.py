@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import strip_ws
 
+_DAY_US = 86_400_000_000  # microseconds per day
+
 # Accepted layouts: the shape each trimmed string must match and the pattern
 # Spark parses it with.
 LAYOUTS = {
@@ -27,3 +29,8 @@ def parse_date(c: Column, layout: str) -> Column:
     shape, pattern = LAYOUTS[layout]
     s = strip_ws(c)
     return F.when(s.rlike(shape), F.try_to_date(s, pattern))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _DAY_US).cast("int"))

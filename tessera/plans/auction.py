@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.dates import utc_date
 from tessera.functions.text import case_key, remove_spaces
 from tessera.operators.aggregate import counts_by_values, rollup_mean, top_k
 from tessera.operators.apply import reduce_groups
@@ -486,8 +487,3 @@ SELECT bid_date, count(*) AS bids,
        floor(max(lag) / 1000000)::BIGINT AS max_lag_seconds
 FROM once GROUP BY bid_date
 """
-
-
-def utc_date(ts: F.Column) -> F.Column:
-    """The UTC calendar date of an instant, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / (86400 * _US)).cast("int"))

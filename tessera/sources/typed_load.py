@@ -17,20 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.dates import utc_date
 from tessera.functions.text import strip_ws
 from tessera.sources.tables import BID_LOG_SCHEMA
 
-_DAY_US = 86_400_000_000
-
 TYPED_BID_SCHEMA = T.StructType(
     list(BID_LOG_SCHEMA.fields) + [T.StructField("bid_date", T.DateType())])
 
 
-def utc_date(ts: Column) -> Column:
-    """The UTC calendar date of an instant, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _DAY_US).cast("int"))
-
-
 def rejection_reason(bid: Column, bidder: Column) -> Column:
     """Why a record is invalid, or NULL when it is valid."""
     cleaned = strip_ws(bidder)

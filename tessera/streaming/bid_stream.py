@@ -143,7 +143,7 @@ def start_hourly_counts(spark: SparkSession, source: str, paths: StreamPaths,
 
     Late records (arriving 24 hours or more after their hour ends) are
     counted in ``late_bids`` and, with ``paths.set_aside``, also appended
-    to a Parquet table of their own by an exactly-once file sink.
+    once each to a Parquet table of their own by an exactly-once file sink.
     """
     stream = bid_stream(spark, source, files_per_trigger)
     counts = (hourly_counts(stream).writeStream.outputMode("complete")
@@ -152,7 +152,8 @@ def start_hourly_counts(spark: SparkSession, source: str, paths: StreamPaths,
     counts = counts.trigger(availableNow=True) if available_now else counts
     queries = [counts.start()]
     if paths.set_aside:
-        late = (with_hour_and_lateness(bid_stream(spark, source, files_per_trigger))
+        late = (with_hour_and_lateness(distinct_records(bid_stream(spark, source,
+                                                                   files_per_trigger)))
                 .where(F.col("late")).drop("late"))
         aside = (late.writeStream.outputMode("append").format("parquet")
                  .option("checkpointLocation", f"{paths.checkpoint}/late")

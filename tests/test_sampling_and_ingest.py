@@ -112,5 +112,5 @@ def test_hourly_stream_sets_late_records_aside(spark, odd):
     counts = spark.read.parquet(paths.table)
     late_total = counts.agg(F.sum("late_bids")).first()[0]
     aside = spark.read.parquet(paths.set_aside)
-    assert aside.select("bid_id").distinct().count() == late_total
+    assert aside.count() == aside.select("bid_id").distinct().count() == late_total
     assert counts.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
