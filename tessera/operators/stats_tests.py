@@ -6,6 +6,9 @@ computed by a small pandas UDF over the one-row result.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,11 +97,13 @@ def two_sample_ks(df: DataFrame, value: str, group: Column, buckets: int | None
         return spark.createDataFrame(
             [(n0, n1, None, None)], f"n0 bigint, n1 bigint, ks double, at {value_type}")
     splits = sorted(set(head["splits"] or []))
-    bucket = (sum((F.col("v") > F.lit(s)).cast("int") for s in splits)
-              if splits else F.lit(0))
-    counts = (rows.groupBy("v").agg(F.count_if(F.col("g") == 1).alias("c1"),
-                                    F.count_if(F.col("g") == 0).alias("c0"))
-              .withColumn("bucket", bucket))
+    counts = rows.groupBy("v").agg(F.count_if(F.col("g") == 1).alias("c1"),
+                                   F.count_if(F.col("g") == 0).alias("c0"))
+    # Range of each distinct value by binary search over the split points.
+    bucketizer = Bucketizer(splits=[-math.inf] + splits + [math.inf],
+                            inputCol="v_double", outputCol="bucket")
+    counts = (bucketizer.transform(counts.withColumn("v_double", F.col("v").cast("double")))
+              .drop("v_double"))
     w_all = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (counts.groupBy("bucket").agg(F.sum("c1").alias("b1"), F.sum("c0").alias("b0"))
                .select("bucket",
