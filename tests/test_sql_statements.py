@@ -13,7 +13,7 @@ import pkgutil
 import pytest
 
 import tessera.plans
-from oracle import assert_matches
+from duckdb_compare import assert_matches
 
 
 def _statements():
