@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding <name>.parquet tables")
-    run.add_argument("--out", help="write the result here instead of showing it")
+    run.add_argument("--out", help="write the result to this new folder instead of showing it")
     run.add_argument("--format", default="parquet", help="output format (parquet, csv, json, orc)")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     run.add_argument("--master", default=None, help="Spark master, for a local run")
@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master) if args.master else build_session()
     result = jobs[args.job](spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.format(args.format).save(args.out)
     else:
         result.show(args.show, truncate=False)
 

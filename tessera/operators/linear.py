@@ -11,7 +11,7 @@ tells whether standard errors exist.
 Predictions, residuals, leverages and Cook's distances are column
 expressions with the fitted numbers as literals, so scoring is a projection
 inside whole-stage code generation.  A fitted model is saved as a small JSON
-table and reloads to score identically.
+table in a new folder and reloads to score identically.
 """
 
 from __future__ import annotations
@@ -146,9 +146,9 @@ class LinearFit:
         }
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a one-file JSON table in ``path``."""
+        """Write the model as a one-line text table in a new folder ``path``."""
         spark.createDataFrame([(json.dumps(self.to_json()),)], "model string") \
-            .coalesce(1).write.mode("overwrite").text(path)
+            .coalesce(1).write.text(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "LinearFit":

@@ -49,7 +49,7 @@ def bid_stream_auction_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = bid_stream.StreamPaths(checkpoint=f"{work}/checkpoint", table=f"{work}/table")
     query = bid_stream.start_auction_stats(spark, table_path(tables_dir, "bid_log"), paths)
     query.awaitTermination()
-    return spark.read.parquet(paths.table).select(
+    return bid_stream.read_results(spark, paths.table, ["auctionid"]).select(
         "auctionid", "bids", "bidders", "max_bid", "last_bid_ts")
 
 
@@ -67,8 +67,8 @@ def bid_stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    set_aside=f"{work}/late")
     for query in bid_stream.start_hourly_counts(spark, table_path(tables_dir, "bid_log"), paths):
         query.awaitTermination()
-    return spark.read.parquet(paths.table).select("window_start", "window_end", "bids",
-                                                   "late_bids")
+    return bid_stream.read_results(spark, paths.table, ["window_start", "window_end"]).select(
+        "window_start", "window_end", "bids", "late_bids")
 
 
 BID_STREAM_HOURLY_COUNTS_SQL = """

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
-    (df.write.mode("overwrite")
+    """Write a new CSV folder; an existing folder is an error, never replaced."""
+    (df.write
      .option("header", True)
      .option("nullValue", "")
      .option("emptyValue", "")

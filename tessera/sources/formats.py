@@ -22,7 +22,7 @@ EXACT_SUM = "decimal(38,9)"
 
 
 def write_format(df: DataFrame, fmt: str, path: str) -> None:
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.format(fmt)  # a new folder; an existing one is an error
     if fmt == "json":
         writer = writer.option("timestampFormat", TIMESTAMP_FORMAT)
     writer.save(path)

@@ -6,9 +6,10 @@ removed, is present and not empty; invalid records go to a quarantine table
 with the reason.  Valid records are kept once per ``bid_id`` (copies are
 exact) and written as a table partitioned by the UTC date of the bid.
 
-Both tables are written in overwrite mode, so running the load again over
-the same input, including after a stop part-way, yields the same tables and
-never a repeated ``bid_id``.
+Both tables are published as versions (``tessera.sources.versions``): a run
+writes fresh folders and then commits them, nothing is replaced or deleted.
+Running the load again over the same input, also after a stop part-way,
+publishes the same table again, never extra rows or a repeated ``bid_id``.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.dates import utc_date
 from tessera.functions.text import strip_ws
+from tessera.sources import versions
 from tessera.sources.tables import BID_LOG_SCHEMA
 
 TYPED_BID_SCHEMA = T.StructType(
@@ -47,15 +49,18 @@ def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_typed_bids(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
-    """Run the load from ``source`` into ``target`` and ``quarantine``; return the table.
+    """Run the load from ``source`` into the ``target`` and ``quarantine`` tables.
 
-    Before the partitioned write, rows are rebalanced by date: adaptive
-    execution splits a date holding many rows over several tasks and merges
-    small ones, so files stay evenly sized.
+    Returns the current version of the typed table.  Before the partitioned
+    write, rows are rebalanced by date: adaptive execution splits a date
+    holding many rows over several tasks and merges small ones, so files
+    stay evenly sized.
     """
     raw = spark.read.schema(BID_LOG_SCHEMA).parquet(source)
     valid, rejected = split_valid(raw)
-    rejected.write.mode("overwrite").parquet(quarantine)
-    (valid.hint("rebalance", "bid_date")
-     .write.mode("overwrite").partitionBy("bid_date").parquet(target))
-    return spark.read.schema(TYPED_BID_SCHEMA).parquet(target)
+    version, target_path = versions.new_version(target)
+    rejected.write.parquet(f"{quarantine.rstrip('/')}/{version}")
+    valid.hint("rebalance", "bid_date").write.partitionBy("bid_date").parquet(target_path)
+    versions.commit(spark, quarantine, version)
+    versions.commit(spark, target, version)
+    return versions.read_current(spark, target, TYPED_BID_SCHEMA)

@@ -7,12 +7,14 @@ value, including ``ingested_at``.  Both jobs:
 * drop copies with a streaming de-duplication on ``(bid_id, ingested_at)``
   under a watermark on ``ingested_at``, so the de-duplication state is
   evicted once arrival time has moved past it;
-* keep their aggregation state and source progress in a checkpoint folder,
-  so a stopped and restarted job resumes without losing or double counting
-  a record;
-* write the complete current result to a Parquet table on every trigger
-  (``foreachBatch`` overwrite), which is idempotent when a trigger is
-  replayed after a failure.
+* keep their aggregation state (in RocksDB) and source progress in a
+  checkpoint folder, so a stopped and restarted job resumes without losing or
+  double counting a record;
+* run in update mode and append the rows a trigger changed, tagged with the
+  trigger's batch id, to a Parquet change log (``foreachBatch`` append).
+  ``read_results`` gives the latest row per key.  A trigger replayed after a
+  failure appends the same rows again, which the latest-per-key read absorbs,
+  and nothing is ever replaced or deleted.
 
 Run them with ``trigger(availableNow=True)`` to process what has arrived and
 stop, or with a processing-time trigger to keep running.
@@ -118,20 +120,30 @@ def hourly_counts(stream: DataFrame) -> DataFrame:
                  F.count_if(F.col("late")).alias("late_bids")))
 
 
-def _overwrite_table(path: str):
+def _append_changes(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+            .write.mode("append").parquet(path)
     return write
 
 
+def read_results(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """The current result: the latest changed row per key in a change log."""
+    changes = spark.read.parquet(table)
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    latest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("latest")
+    return changes.groupBy(*keys).agg(latest).select(
+        *keys, *[F.col(f"latest.{c}").alias(c) for c in values])
+
+
 def start_auction_stats(spark: SparkSession, source: str, paths: StreamPaths,
                         available_now: bool = True, files_per_trigger: int | None = None
                         ) -> StreamingQuery:
-    """Start the per-auction statistics stream writing to ``paths.table``."""
+    """Start the per-auction statistics stream; its change log is ``paths.table``."""
     result = auction_stats(bid_stream(spark, source, files_per_trigger))
-    writer = (result.writeStream.outputMode("complete")
+    writer = (result.writeStream.outputMode("update")
               .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(_overwrite_table(paths.table)))
+              .foreachBatch(_append_changes(paths.table)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -146,9 +158,9 @@ def start_hourly_counts(spark: SparkSession, source: str, paths: StreamPaths,
     once each to a Parquet table of their own by an exactly-once file sink.
     """
     stream = bid_stream(spark, source, files_per_trigger)
-    counts = (hourly_counts(stream).writeStream.outputMode("complete")
+    counts = (hourly_counts(stream).writeStream.outputMode("update")
               .option("checkpointLocation", f"{paths.checkpoint}/counts")
-              .foreachBatch(_overwrite_table(paths.table)))
+              .foreachBatch(_append_changes(paths.table)))
     counts = counts.trigger(availableNow=True) if available_now else counts
     queries = [counts.start()]
     if paths.set_aside:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.sampling import keyed_sample, keyed_split
 from tessera.plans import housing, ingest
-from tessera.sources import typed_load
+from tessera.sources import typed_load, versions
 from tessera.sources.tables import BID_LOG_SCHEMA
 from tessera.streaming import bid_stream
 
@@ -60,7 +60,8 @@ def test_typed_load_is_idempotent_and_quarantines(spark, odd):
     n1 = first.count()
     second = typed_load.load_typed_bids(spark, source, f"{work}/bids", f"{work}/q")
     assert second.count() == n1 == second.select("bid_id").distinct().count()
-    reasons = {r.reason for r in spark.read.parquet(f"{work}/q").select("reason").distinct().collect()}
+    quarantined = versions.read_current(spark, f"{work}/q")
+    reasons = {r.reason for r in quarantined.select("reason").distinct().collect()}
     assert reasons <= {"missing bid", "bid not positive", "missing bidder", "blank bidder"}
     assert "missing bidder" in reasons and "missing bid" in reasons
 
@@ -94,7 +95,8 @@ def test_auction_stream_restarts_without_loss_or_double_counting(spark, odd):
     latest = bids.orderBy(F.col("ingested_at").desc()).limit(20)
     _land(spark, latest, staging, arrivals, "replayed")
     bid_stream.start_auction_stats(spark, arrivals, paths).awaitTermination()
-    got = {r.auctionid: tuple(r)[1:] for r in spark.read.parquet(paths.table).collect()}
+    results = bid_stream.read_results(spark, paths.table, ["auctionid"])
+    got = {r.auctionid: tuple(r)[1:] for r in results.collect()}
     want = {r.auctionid: tuple(r)[1:] for r in bids.groupBy("auctionid").agg(
         F.count_distinct(F.when(F.col("bid").isNotNull(), F.col("bid_id"))).alias("bids"),
         F.count_distinct("bidder").alias("bidders"), F.max("bid").alias("max_bid"),
@@ -109,7 +111,7 @@ def test_hourly_stream_sets_late_records_aside(spark, odd):
                                    set_aside=f"{work}/late")
     for q in bid_stream.start_hourly_counts(spark, source, paths):
         q.awaitTermination()
-    counts = spark.read.parquet(paths.table)
+    counts = bid_stream.read_results(spark, paths.table, ["window_start", "window_end"])
     late_total = counts.agg(F.sum("late_bids")).first()[0]
     aside = spark.read.parquet(paths.set_aside)
     assert aside.count() == aside.select("bid_id").distinct().count() == late_total
