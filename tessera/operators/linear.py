@@ -143,6 +143,11 @@ class LinearFit:
                       for t, b in zip(self.terms, self.coefficients)],
             "n": self.n,
             "rank": self.rank,
+            # The fit summary, so diagnostics work on a reloaded model too.
+            "x_mean": [float(v) for v in self.x_mean],
+            "y_mean": self.y_mean,
+            "sst": self.sst,
+            "sscp_pinv": None if self.sscp_pinv is None else self.sscp_pinv.tolist(),
         }
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -155,8 +160,12 @@ class LinearFit:
         spec = json.loads(spark.read.text(path).first()[0])
         terms = [Term(t["name"], t["column"], t["level"]) for t in spec["terms"]]
         coefs = np.array([t["coefficient"] for t in spec["terms"]], dtype=float)
+        pinv = spec.get("sscp_pinv")
         return LinearFit(spec["label"], terms, spec["intercept"], coefs, spec["n"],
-                         spec["rank"], x_mean=np.zeros(len(terms)))
+                         spec["rank"], x_mean=np.array(spec.get("x_mean", [0.0] * len(terms))),
+                         y_mean=spec.get("y_mean", 0.0),
+                         sscp_pinv=None if pinv is None else np.array(pinv),
+                         sst=spec.get("sst", 0.0))
 
 
 def moments(df: DataFrame, terms: Sequence[Term], label: str) -> dict:

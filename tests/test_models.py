@@ -95,8 +95,13 @@ def test_saved_model_scores_identically(spark, sf001, tmp_path):
     path = str(tmp_path / "model")
     model.save(spark, path)
     again = linear.LinearFit.load(spark, path)
-    diff = rows.select((model.prediction() - again.prediction()).alias("d"))
-    assert diff.where(F.col("d") != 0).count() == 0
+    diff = rows.select((model.prediction() - again.prediction()).alias("d"),
+                       (model.leverage() - again.leverage()).alias("h"))
+    assert diff.where((F.col("d") != 0) | (F.col("h") != 0)).count() == 0
+    rss = linear.residual_sum_of_squares(rows, model)
+    a = linear.coefficient_table(spark, model, rss).collect()
+    b = linear.coefficient_table(spark, again, rss).collect()
+    assert a == b
 
 
 def test_glm_evaluation_and_mape(spark, sf001):
