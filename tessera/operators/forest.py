@@ -13,7 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (IndexToString, StringIndexer, StringIndexerModel,
+                                VectorAssembler)
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,13 @@ def fit_classification_forest(train: DataFrame, label: str, numeric: Sequence[st
     return PipelineModel(stages=model.stages + [back])
 
 
+def class_labels(model: PipelineModel) -> list[str]:
+    """The class labels of a classification forest, in the order of its probabilities."""
+    indexer = [s for s in model.stages
+               if isinstance(s, StringIndexerModel) and s.getOutputCol() == "label__idx"][-1]
+    return list(indexer.labels)
+
+
 def feature_importances(spark: SparkSession, model: PipelineModel,
                         names: Sequence[str]) -> DataFrame:
     """One row per feature (every one, unused ones at 0) with its importance."""

@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 
 from tessera.functions.missing import is_missing, present
 from tessera.operators import clean, linear, sampling
-from tessera.operators.forest import (feature_importances, fit_classification_forest,
-                                      fit_regression_forest)
+from tessera.operators.forest import (class_labels, feature_importances,
+                                      fit_classification_forest, fit_regression_forest)
 from tessera.operators.metrics import (confusion_metrics, mean_absolute_percentage_error,
                                        regression_metrics)
 from tessera.operators.pca import principal_components
 from tessera.operators.profile import equal_width_histogram, summary_stats
 from tessera.operators.quantiles import approx_medians, interpolated_quantiles
-from tessera.operators.stats_tests import chi_square_independence, welch_t_test
+from tessera.operators.stats_tests import (chi_square_independence, two_sample_ks,
+                                           welch_t_test)
 from tessera.session import checkpoint_root, new_work_dir
 from tessera.sources import csv as csv_source
 from tessera.sources.views import sql_over_tables
@@ -592,9 +593,8 @@ def housing_forest_regression(spark: SparkSession, tables_dir: str, seed: int =
     return model.transform(test).select("tract_id", "medv", "prediction")
 
 
-def housing_forest_classification(spark: SparkSession, tables_dir: str, seed: int = SEED
-                                  ) -> DataFrame:
-    """Yes/No (medv above 20) forest on cleaned training tracts; held-out confusion."""
+def _yes_no_forest(spark: SparkSession, tables_dir: str, seed: int):
+    """The Yes/No (medv above 20) forest on cleaned training tracts, and the test rows."""
     train, test = split_cleaned(spark, tables_dir)
 
     def labelled(df: DataFrame) -> DataFrame:
@@ -603,10 +603,39 @@ def housing_forest_classification(spark: SparkSession, tables_dir: str, seed: in
 
     numeric = list(HOUSING_PREDICTORS) + list(DERIVED)
     model = fit_classification_forest(labelled(train), "Y", numeric, ["var"], seed=seed)
-    scored = model.transform(labelled(test))
+    return model, labelled(test), numeric + ["var"]
+
+
+def housing_forest_classification(spark: SparkSession, tables_dir: str, seed: int = SEED
+                                  ) -> DataFrame:
+    """Yes/No (medv above 20) forest on cleaned training tracts; held-out confusion."""
+    model, test, _ = _yes_no_forest(spark, tables_dir, seed)
+    scored = model.transform(test)
     return confusion_metrics(scored, F.col("Y"), F.col("predicted_label"))
 
 
+def housing_forest_classification_importance(spark: SparkSession, tables_dir: str,
+                                             seed: int = SEED) -> DataFrame:
+    """Importance of each feature in the Yes/No forest (var as one categorical feature)."""
+    model, _, names = _yes_no_forest(spark, tables_dir, seed)
+    return feature_importances(spark, model, names)
+
+
+def housing_forest_classification_ks(spark: SparkSession, tables_dir: str, seed: int = SEED
+                                     ) -> DataFrame:
+    """Kolmogorov-Smirnov gap between the forest's Yes probabilities of actual Yes
+    and actual No test tracts, a measure of how well the scores separate them."""
+    from pyspark.ml.functions import vector_to_array
+
+    model, test, _ = _yes_no_forest(spark, tables_dir, seed)
+    labels = class_labels(model)
+    scored = model.transform(test).select(
+        vector_to_array("probability")[labels.index("Yes")].alias("p_yes"),
+        F.when(F.col("Y") == "Yes", 1).otherwise(0).alias("actual"))
+    return (two_sample_ks(scored, "p_yes", F.col("actual"))
+            .withColumnRenamed("at", "at_probability"))
+
+
 def housing_formula_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label and feature vector of ``medv ~ .`` over the cleaned tracts.
 

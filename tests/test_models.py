@@ -198,3 +198,12 @@ def test_pca_matches_numpy_eigenvectors(spark, sf001):
         got = pcs[pcs["component"] == comp].set_index("column_name").loc[list(HOUSING_PREDICTORS)]
         assert np.allclose(got["loading"], v, atol=1e-8)
         assert np.allclose(got["explained_variance_ratio"], values[idx] / 12)
+
+
+def test_classification_forest_importance_and_ks(spark, sf001):
+    imp = {r.variable: r.importance for r in
+           housing.housing_forest_classification_importance(spark, sf001).collect()}
+    assert len(imp) == 16 and math.isclose(sum(imp.values()), 1.0, abs_tol=1e-9)
+    ks = housing.housing_forest_classification_ks(spark, sf001).first()
+    assert ks.n0 > 0 and ks.n1 > 0 and 0.5 < ks.ks <= 1.0
+    assert 0.0 <= ks.at_probability <= 1.0
