@@ -73,7 +73,8 @@ def bid_stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 BID_STREAM_HOURLY_COUNTS_SQL = """
 WITH once AS (SELECT DISTINCT bid_id, bid_ts, ingested_at FROM bid_log),
-h AS (SELECT bid_id, time_bucket(INTERVAL 1 HOUR, bid_ts) AS window_start, ingested_at
+h AS (SELECT bid_id, to_timestamp(floor(epoch_us(bid_ts) / 3600000000) * 3600) AS window_start,
+             ingested_at
       FROM once)
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end,
        count(*) FILTER (WHERE ingested_at < window_start + INTERVAL 25 HOUR) AS bids,
