@@ -9,6 +9,7 @@ and return the table they produced.  Each is a function of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tessera.session import new_work_dir
 from tessera.sources import formats, typed_load
@@ -81,3 +82,33 @@ SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end,
        count(*) FILTER (WHERE ingested_at >= window_start + INTERVAL 25 HOUR) AS late_bids
 FROM h GROUP BY window_start
 """
+
+
+def bid_stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records the hourly stream set aside as late, once each, with their hour.
+
+    A record is late when it arrives 24 hours or more after its UTC hour of
+    placement ends.  The stream writes such records to a table of their own
+    through an exactly-once file sink, so a restarted stream neither loses nor
+    repeats one; copies of a record are dropped before they are set aside.
+    """
+    work = new_work_dir(spark, "bid-stream-late")
+    paths = bid_stream.StreamPaths(checkpoint=f"{work}/checkpoint", table=f"{work}/table",
+                                   set_aside=f"{work}/late")
+    for query in bid_stream.start_hourly_counts(spark, table_path(tables_dir, "bid_log"), paths):
+        query.awaitTermination()
+    return spark.read.schema(LATE_RECORD_SCHEMA).parquet(paths.set_aside)
+
+
+LATE_RECORD_SCHEMA = T.StructType(
+    BID_LOG_SCHEMA.fields + [T.StructField("window_start", T.TimestampType()),
+                             T.StructField("window_end", T.TimestampType())])
+
+
+BID_STREAM_LATE_RECORDS_SQL = """
+WITH once AS (SELECT DISTINCT * FROM bid_log),
+h AS (SELECT *, to_timestamp(floor(epoch_us(bid_ts) / 3600000000) * 3600) AS window_start
+      FROM once)
+SELECT * EXCLUDE (window_start), window_start, window_start + INTERVAL 1 HOUR AS window_end
+FROM h WHERE ingested_at >= window_start + INTERVAL 25 HOUR
+"""

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import clean, sampling
+from tessera.operators import clean, linear, sampling
 from tessera.operators.forest import fit_classification_forest
-from tessera.operators.metrics import confusion_metrics
+from tessera.operators.metrics import confusion_metrics, regression_metrics
 from tessera.operators.stats_tests import two_sample_ks
 from tessera.sources.tables import SCREENING_MEASURES, SCREENING_ZERO_MISSING, screenings
 
@@ -48,13 +48,13 @@ def zero_as_missing(df: DataFrame) -> DataFrame:
     return df
 
 
-def zero_as_missing_impute(df: DataFrame) -> DataFrame:
-    """Zero or NULL readings filled with the column's lower median of present values.
+def fit_zero_fills(df: DataFrame) -> dict[str, float | None]:
+    """Lower median of the present (non-zero, non-NULL) readings of each column."""
+    return clean.fit_lower_medians(zero_as_missing(df), SCREENING_ZERO_MISSING)
 
-    Medians are learned in one exact-quantile pass over all rows; filling is a
-    projection.  A column with no present value keeps its readings.
-    """
-    medians = clean.fit_lower_medians(zero_as_missing(df), SCREENING_ZERO_MISSING)
+
+def fill_zero_readings(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:
+    """Zero or NULL readings replaced by the given medians; a projection."""
     out = []
     for f in df.schema.fields:
         c = F.col(f.name)
@@ -65,6 +65,15 @@ def zero_as_missing_impute(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
+def zero_as_missing_impute(df: DataFrame) -> DataFrame:
+    """Zero or NULL readings filled with the column's lower median of present values.
+
+    Medians are learned in one exact-quantile pass over all rows; filling is a
+    projection.  A column with no present value keeps its readings.
+    """
+    return fill_zero_readings(df, fit_zero_fills(df))
+
+
 def screening_zero_as_missing_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Screenings with zero or missing readings filled by the column's lower median."""
     return zero_as_missing_impute(screenings(spark, tables_dir))
@@ -130,3 +139,28 @@ def screening_forest_classification(spark: SparkSession, tables_dir: str,
     return (model.transform(test)
             .select("screening_id", "class",
                     F.col("predicted_label").cast("int").alias("prediction")))
+
+
+def screening_glm_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least squares of plasma glucose on the other readings, judged on held-out rows.
+
+    Screenings are split 70/30 by a keyed uniform of ``screening_id`` (seed
+    123), so copies of a screening land on the same side.  Zero readings are
+    treated as missing and filled with lower medians learned on the training
+    rows only, then applied to both sides, so no test reading shapes the
+    fills.  The model is fitted from distributed moments (see
+    ``operators.linear``); held-out MSE, MAE and R-squared come from one
+    aggregate over the scored test rows.
+    """
+    label = sampling.keyed_split_label(F.col("screening_id"), [0.7, 0.3], ["train", "test"], SEED)
+    tagged = screenings(spark, tables_dir).withColumn("_split", label)
+    is_train = F.col("_split") == "train"
+    filled = fill_zero_readings(tagged, fit_zero_fills(tagged.where(is_train)))
+    predictors = [c for c in SCREENING_MEASURES if c != "plas"]
+    train = filled.where(is_train).dropna(subset=["plas", *predictors])
+    test = filled.where(~is_train).dropna(subset=["plas", *predictors])
+    model = linear.fit(train, linear.numeric_terms(predictors), "plas")
+    scored = test.select("plas", model.prediction().alias("prediction"))
+    return regression_metrics(scored, "plas", "prediction").select(
+        F.lit(model.n).cast("bigint").alias("n_train"),
+        F.col("n").alias("n_test"), "mse", "mae", "r2")

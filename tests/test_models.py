@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,3 +209,34 @@ def test_classification_forest_importance_and_ks(spark, sf001):
     ks = housing.housing_forest_classification_ks(spark, sf001).first()
     assert ks.n0 > 0 and ks.n1 > 0 and 0.5 < ks.ks <= 1.0
     assert 0.0 <= ks.at_probability <= 1.0
+
+
+def _keyed_uniform(key: int, seed: int = 123) -> float:
+    return int(hashlib.md5(f"{seed}:{key}".encode()).hexdigest()[:8], 16) / 2 ** 32
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_screening_glm_evaluation_matches_numpy(spark, folder):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    s = pd.read_parquet(os.path.join(tables_dir, "screenings.parquet"))
+    train_mask = s["screening_id"].map(_keyed_uniform) < 0.7
+    filled = s.copy()
+    for c in ("plas", "pres", "skin", "test", "mass"):
+        present = np.sort(s.loc[train_mask, c].dropna().to_numpy(float))
+        present = present[present != 0]
+        if len(present):
+            median = present[math.ceil(len(present) / 2) - 1]
+            filled[c] = s[c].where(s[c].notna() & (s[c] != 0), median)
+    predictors = ["preg", "pres", "skin", "test", "mass", "pedi", "age"]
+    filled = filled.dropna(subset=["plas", *predictors])
+    train, test = filled[train_mask.loc[filled.index]], filled[~train_mask.loc[filled.index]]
+    x = np.column_stack([np.ones(len(train))] + [train[c].astype(float) for c in predictors])
+    beta, *_ = np.linalg.lstsq(x, train["plas"].to_numpy(float), rcond=None)
+    xt = np.column_stack([np.ones(len(test))] + [test[c].astype(float) for c in predictors])
+    y = test["plas"].to_numpy(float)
+    r = y - xt @ beta
+    got = screening.screening_glm_evaluation(spark, tables_dir).first()
+    assert (got.n_train, got.n_test) == (len(train), len(test))
+    assert math.isclose(got.mse, (r ** 2).mean(), rel_tol=1e-7)
+    assert math.isclose(got.mae, np.abs(r).mean(), rel_tol=1e-7)
+    assert math.isclose(got.r2, 1 - (r ** 2).sum() / ((y - y.mean()) ** 2).sum(), rel_tol=1e-7)
