@@ -41,6 +41,28 @@ def present(df: DataFrame, name: str) -> Column:
     return c
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def double_sql(x: float) -> str:
+    """A double as SQL text that reads back as exactly the same value."""
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
+
+def present_sql(df: DataFrame, name: str, as_double: bool = True) -> str:
+    """``present`` as SQL text, cast to double unless ``as_double`` is False.
+
+    Wide aggregates (hundreds of expressions over many columns) are built as
+    text and handed to Spark in one call, instead of one call per operator.
+    """
+    c = quoted(name)
+    if is_floating(column_type(df, name)):
+        c = f"CASE WHEN NOT isnan({c}) THEN {c} END"
+    return f"CAST({c} AS DOUBLE)" if as_double else c
+
+
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
     return [f.name for f in df.schema.fields
             if is_numeric(f.dataType) and f.name not in exclude]

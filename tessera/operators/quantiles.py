@@ -32,15 +32,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.missing import present
+from tessera.functions.missing import double_sql, present, present_sql
 
 DEFAULT_ACCURACY = 200_000
 
 
 def present_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     """Number of values that are neither NULL nor NaN, per column."""
-    row = df.agg(*[F.count(present(df, c)).alias(c) for c in columns]).first()
-    return {c: int(row[c]) for c in columns}
+    row = df.selectExpr(*[f"count({present_sql(df, c, as_double=False)}) AS n{i}"
+                          for i, c in enumerate(columns)]).first()
+    return {c: int(row[f"n{i}"]) for i, c in enumerate(columns)}
 
 
 def _brackets(df: DataFrame, wanted: dict[str, list[int]], counts: dict[str, int],
@@ -54,15 +55,16 @@ def _brackets(df: DataFrame, wanted: dict[str, list[int]], counts: dict[str, int
         for k in ranks:
             pcts.append(min(1.0, max(0.0, k / n - eps)))
             pcts.append(min(1.0, max(0.0, k / n + eps)))
-        aggs.append(F.percentile_approx(present(df, c).cast("double"), pcts, accuracy)
-                    .alias(c))
+        pct_sql = ", ".join(double_sql(x) for x in pcts)
+        aggs.append(f"percentile_approx({present_sql(df, c)}, array({pct_sql}), {int(accuracy)})"
+                    f" AS s{len(keys)}")
         keys.append(c)
     if not aggs:
         return {}
-    row = df.agg(*aggs).first()
+    row = df.selectExpr(*aggs).first()
     out = {}
-    for c in keys:
-        values = row[c]
+    for j, c in enumerate(keys):
+        values = row[f"s{j}"]
         for i, k in enumerate(wanted[c]):
             lo, hi = values[2 * i], values[2 * i + 1]
             # Percentages clipped to the ends give the exact minimum and maximum.
@@ -147,15 +149,16 @@ def _select_small_brackets(spark: SparkSession, df: DataFrame,
     targets = [(i, c, k, lo, hi) for i, ((c, k), (lo, hi)) in enumerate(brackets.items())]
     aggs = []
     for i, c, _, lo, hi in targets:
-        v = present(df, c).cast("double")
-        inside = v.isNotNull()
+        v = present_sql(df, c)
+        inside = [f"{v} IS NOT NULL"]
         if lo is not None:
-            inside = inside & (v >= F.lit(lo))
+            inside.append(f"{v} >= {double_sql(lo)}")
         if hi is not None:
-            inside = inside & (v <= F.lit(hi))
-        below = F.count_if(v < F.lit(lo)) if lo is not None else F.lit(0)
-        aggs += [below.alias(f"b{i}"), F.collect_list(F.when(inside, v)).alias(f"v{i}")]
-    row = df.agg(*aggs).first()
+            inside.append(f"{v} <= {double_sql(hi)}")
+        below = f"count_if({v} < {double_sql(lo)})" if lo is not None else "0"
+        aggs += [f"{below} AS b{i}",
+                 f"collect_list(CASE WHEN {' AND '.join(inside)} THEN {v} END) AS v{i}"]
+    row = df.selectExpr(*aggs).first()
     out = {}
     for i, c, k, _, _ in targets:
         reach = int(row[f"b{i}"])

@@ -142,7 +142,7 @@ def screening_forest_classification(spark: SparkSession, tables_dir: str,
 
 
 def screening_glm_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Least squares of plasma glucose on the other readings, judged on held-out rows.
+    """Least squares of plasma glucose on the other readings, measured on held-out rows.
 
     Screenings are split 70/30 by a keyed uniform of ``screening_id`` (seed
     123), so copies of a screening land on the same side.  Zero readings are
