@@ -46,6 +46,19 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def string_sql(text: str) -> str:
+    """A string literal as SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def missing_sql(df: DataFrame, name: str) -> str:
+    """``is_missing`` as SQL text."""
+    c = quoted(name)
+    if is_floating(column_type(df, name)):
+        return f"({c} IS NULL OR isnan({c}))"
+    return f"({c} IS NULL)"
+
+
 def double_sql(x: float) -> str:
     """A double as SQL text that reads back as exactly the same value."""
     return f"CAST('{float(x)!r}' AS DOUBLE)"

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.missing import present
+from tessera.functions.missing import present, present_sql, string_sql
 
 
 def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -46,21 +46,28 @@ def modes_dict(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
     return {r["column_name"]: r["mode"] for r in column_modes(df, columns).collect()}
 
 
-def unpivot_aggregate(df: DataFrame, entries: list[Column]) -> DataFrame:
+def unpivot_aggregate_sql(df: DataFrame, entries: list[str]) -> DataFrame:
     """Run one global aggregate whose result is a list of structs, one per row.
 
     Lets a single pass compute a statistic for many columns while the output
-    stays a long table (one row per column) without a driver round trip.
+    stays a long table (one row per column) without a driver round trip.  The
+    structs are SQL ``named_struct`` text: profiles of wide tables hold
+    hundreds of expressions, which as text reach Spark in one call rather than
+    one call per operator.
     """
-    return (df.agg(F.array(*entries).alias("rows"))
-            .select(F.inline("rows")))
+    return df.selectExpr(f"array({', '.join(entries)}) AS rows").selectExpr("inline(rows)")
+
+
+def named_struct_sql(fields: list[tuple[str, str]]) -> str:
+    """SQL text of a struct with the given (field name, SQL expression) pairs."""
+    return "named_struct(" + ", ".join(f"{string_sql(n)}, {e}" for n, e in fields) + ")"
 
 
 def column_sums(df: DataFrame, columns: Sequence[str], value_name: str = "col_sums") -> DataFrame:
     """Sum of the present values of each column, one row per column."""
-    return unpivot_aggregate(df, [
-        F.struct(F.lit(c).alias("column_name"),
-                 F.sum(present(df, c).cast("double")).alias(value_name))
+    return unpivot_aggregate_sql(df, [
+        named_struct_sql([("column_name", string_sql(c)),
+                          (value_name, f"sum({present_sql(df, c)})")])
         for c in columns])
 
 

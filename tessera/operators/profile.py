@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.missing import is_missing, present
-from tessera.operators.aggregate import unpivot_aggregate
+from tessera.functions.missing import missing_sql, present, present_sql, quoted, string_sql
+from tessera.operators.aggregate import named_struct_sql, unpivot_aggregate_sql
 
 
 def table_shape(df: DataFrame, table_name: str) -> DataFrame:
@@ -33,15 +33,15 @@ def column_profiles(df: DataFrame, table_name: str) -> DataFrame:
     """
     entries = []
     for pos, field in enumerate(df.schema.fields, start=1):
-        c = F.col(field.name)
-        entries.append(F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(pos).cast("int").alias("position"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count(c).alias("non_null"),
-            F.count_distinct(c).alias("distinct_values")))
-    return unpivot_aggregate(df, entries)
+        c = quoted(field.name)
+        entries.append(named_struct_sql([
+            ("table_name", string_sql(table_name)),
+            ("column_name", string_sql(field.name)),
+            ("position", f"CAST({pos} AS INT)"),
+            ("data_type", string_sql(field.dataType.simpleString())),
+            ("non_null", f"count({c})"),
+            ("distinct_values", f"count(DISTINCT {c})")]))
+    return unpivot_aggregate_sql(df, entries)
 
 
 def missing_counts(df: DataFrame, table_name: str | None = None) -> DataFrame:
@@ -50,26 +50,26 @@ def missing_counts(df: DataFrame, table_name: str | None = None) -> DataFrame:
     for field in df.schema.fields:
         parts = []
         if table_name is not None:
-            parts.append(F.lit(table_name).alias("table_name"))
-        parts += [F.lit(field.name).alias("column_name"),
-                  F.count_if(is_missing(df, field.name)).alias("missing")]
-        entries.append(F.struct(*parts))
-    return unpivot_aggregate(df, entries)
+            parts.append(("table_name", string_sql(table_name)))
+        parts += [("column_name", string_sql(field.name)),
+                  ("missing", f"count_if({missing_sql(df, field.name)})")]
+        entries.append(named_struct_sql(parts))
+    return unpivot_aggregate_sql(df, entries)
 
 
 def summary_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample stddev, minimum and maximum of each column, as doubles."""
     entries = []
     for c in columns:
-        v = present(df, c).cast("double")
-        entries.append(F.struct(
-            F.lit(c).alias("column_name"),
-            F.count(v).alias("n"),
-            F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("stddev"),
-            F.min(v).alias("min"),
-            F.max(v).alias("max")))
-    return unpivot_aggregate(df, entries)
+        v = present_sql(df, c)
+        entries.append(named_struct_sql([
+            ("column_name", string_sql(c)),
+            ("n", f"count({v})"),
+            ("mean", f"avg({v})"),
+            ("stddev", f"stddev_samp({v})"),
+            ("min", f"min({v})"),
+            ("max", f"max({v})")]))
+    return unpivot_aggregate_sql(df, entries)
 
 
 def equal_width_histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
