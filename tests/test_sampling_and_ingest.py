@@ -6,6 +6,7 @@ import math
 import os
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tessera.operators.sampling import keyed_sample, keyed_split
@@ -101,7 +102,7 @@ def test_auction_stream_restarts_without_loss_or_double_counting(spark, odd):
         F.count_distinct(F.when(F.col("bid").isNotNull(), F.col("bid_id"))).alias("bids"),
         F.count_distinct("bidder").alias("bidders"), F.max("bid").alias("max_bid"),
         F.max("bid_ts").alias("last_bid_ts")).collect()}
-    assert got == want
+    assert want and got == want
 
 
 def test_hourly_stream_sets_late_records_aside(spark, odd):
@@ -116,3 +117,38 @@ def test_hourly_stream_sets_late_records_aside(spark, odd):
     aside = spark.read.parquet(paths.set_aside)
     assert aside.count() == aside.select("bid_id").distinct().count() == late_total
     assert counts.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+
+
+def test_late_records_are_set_aside_once_across_restarts(spark, odd):
+    source = os.path.join(odd, "bid_log.parquet")
+    staging, arrivals, work = _fresh("stage"), _fresh("arrivals"), _fresh("late")
+    bids = spark.read.schema(BID_LOG_SCHEMA).parquet(source)
+    timed = bids.withColumn("u", F.unix_micros("ingested_at"))
+    cuts = timed.approxQuantile("u", [0.25, 0.5, 0.75], 0.0)
+    edges = [None] + cuts + [None]
+    paths = bid_stream.StreamPaths(checkpoint=f"{work}/cp", table=f"{work}/table",
+                                   set_aside=f"{work}/late")
+    for i in range(4):
+        cond = F.lit(True)
+        if edges[i] is not None:
+            cond = cond & (F.col("u") > edges[i])
+        if edges[i + 1] is not None:
+            cond = cond & (F.col("u") <= edges[i + 1])
+        _land(spark, timed.where(cond).drop("u"), staging, arrivals, f"arrival-{i}")
+        if i in (1, 3):
+            for q in bid_stream.start_hourly_counts(spark, arrivals, paths):
+                q.awaitTermination()
+    # Copies of the latest records, late ones among them, arrive again after the restart.
+    latest = bids.orderBy(F.col("ingested_at").desc()).limit(50)
+    _land(spark, latest, staging, arrivals, "replayed")
+    for q in bid_stream.start_hourly_counts(spark, arrivals, paths):
+        q.awaitTermination()
+
+    raw = bids.toPandas().drop_duplicates()
+    hour = raw["bid_ts"].dt.floor("h")
+    late = raw[raw["ingested_at"] >= hour + pd.Timedelta(hours=25)]
+    want = sorted(zip(late["bid_id"], hour[late.index]))
+    aside = spark.read.parquet(paths.set_aside).toPandas()
+    got = sorted(zip(aside["bid_id"], aside["window_start"]))
+    assert want and got == want
+    assert (aside["window_end"] - aside["window_start"] == pd.Timedelta(hours=1)).all()
