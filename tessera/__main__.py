@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", help="write the result to this new folder instead of showing it")
     run.add_argument("--format", default="parquet", help="output format (parquet, csv, json, orc)")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
-    run.add_argument("--master", default=None, help="Spark master, for a local run")
+    run.add_argument("--master", default=None, help="Spark master for a local run; under spark-submit leave it out")
     args = parser.parse_args(argv)
 
     jobs = catalog()
@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'python -m tessera list'")
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     result = jobs[args.job](spark, args.tables)
     if args.out:
         result.write.format(args.format).save(args.out)

@@ -8,17 +8,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "tessera", extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs assume.
 
     UTC session time zone so dates of instants are calendar dates in UTC,
     adaptive execution for runtime re-planning and skew handling, and no web UI.
+    ``master`` and ``shuffle_partitions`` are set only when given (a local run,
+    tests); under ``spark-submit`` the cluster's master and shuffle width
+    apply, and adaptive execution coalesces small shuffle partitions.
     """
     builder = (
-        SparkSession.builder.master(master)
+        SparkSession.builder
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -27,6 +29,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
