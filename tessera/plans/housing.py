@@ -541,11 +541,12 @@ def _fit_save_evaluate(spark: SparkSession, train: DataFrame, test: DataFrame) -
     model.save(spark, folder)
     reloaded = linear.LinearFit.load(spark, folder)
     test = test.dropna(subset=needed).where(F.col("var").isin(levels))
-    scored = test.select("medv", reloaded.prediction().alias("prediction"),
-                         model.prediction().alias("fitted_prediction"))
-    mismatched = scored.where(F.col("prediction") != F.col("fitted_prediction")).count()
-    if mismatched:
-        raise RuntimeError(f"reloaded model scores {mismatched} test rows differently")
+    # The check rides along with scoring: a row the reloaded model scores
+    # differently fails the job, with no separate pass over the test rows.
+    prediction = reloaded.prediction()
+    checked = F.when(prediction.eqNullSafe(model.prediction()), prediction).otherwise(
+        F.raise_error(F.lit("the reloaded model scores a test row differently")))
+    scored = test.select("medv", checked.alias("prediction"))
     metrics = regression_metrics(scored, "medv", "prediction")
     return metrics.select(F.lit(model.n).cast("bigint").alias("n_train"),
                           F.col("n").alias("n_test"), "mse", "mae", "r2")
