@@ -8,10 +8,12 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.dates import parse_date
 from tessera.functions.distributions import chi_square_upper, student_t_two_sided
 from tessera.functions.keyed import keyed_uniform
+from tessera.functions.missing import double_sql, missing_sql, present_sql, string_sql
 from tessera.functions.text import case_key, part, split_parts
 
 
@@ -70,3 +72,17 @@ def test_distribution_tails_match_known_values():
     assert math.isclose(chi_square_upper(15.50731305586, 8), 0.05, rel_tol=1e-9)
     assert math.isclose(chi_square_upper(124.342113404, 100), 0.05, rel_tol=1e-8)
     assert student_t_two_sided(None, 3) is None
+
+
+def test_sql_text_helpers_round_trip(spark):
+    values = [0.1, 1 / 3, -2.5e-300, 5e-324, 1.7976931348623157e308, 123456789.00000001]
+    row = spark.range(1).selectExpr(*[f"{double_sql(v)} AS v{i}" for i, v in enumerate(values)],
+                                    f"{string_sql(chr(39) + 'a' + chr(92) + 'b')} AS s").first()
+    assert [row[f"v{i}"] for i in range(len(values))] == values
+    assert row["s"] == "'a\\b"
+    # A column name with a backquote and a space, and NaN counted as missing.
+    schema = T.StructType([T.StructField("od`d x", T.DoubleType())])
+    df = spark.createDataFrame([(1.0,), (float("nan"),), (None,)], schema)
+    got = df.selectExpr(f"count({present_sql(df, 'od`d x')}) AS n",
+                        f"count_if({missing_sql(df, 'od`d x')}) AS m").first()
+    assert (got["n"], got["m"]) == (1, 2)
