@@ -85,7 +85,7 @@ FROM h GROUP BY window_start
 
 
 def bid_stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The records the hourly stream set aside as late, once each, with their hour.
+    """The records the bid stream sets aside as late, once each, with their hour.
 
     A record is late when it arrives 24 hours or more after its UTC hour of
     placement ends.  The stream writes such records to a table of their own
@@ -95,8 +95,8 @@ def bid_stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "bid-stream-late")
     paths = bid_stream.StreamPaths(checkpoint=f"{work}/checkpoint", table=f"{work}/table",
                                    set_aside=f"{work}/late")
-    for query in bid_stream.start_hourly_counts(spark, table_path(tables_dir, "bid_log"), paths):
-        query.awaitTermination()
+    bid_stream.start_late_records(spark, table_path(tables_dir, "bid_log"),
+                                  paths).awaitTermination()
     return spark.read.schema(LATE_RECORD_SCHEMA).parquet(paths.set_aside)
 
 

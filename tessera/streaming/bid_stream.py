@@ -164,12 +164,25 @@ def start_hourly_counts(spark: SparkSession, source: str, paths: StreamPaths,
     counts = counts.trigger(availableNow=True) if available_now else counts
     queries = [counts.start()]
     if paths.set_aside:
-        late = (with_hour_and_lateness(distinct_records(bid_stream(spark, source,
-                                                                   files_per_trigger)))
-                .where(F.col("late")).drop("late"))
-        aside = (late.writeStream.outputMode("append").format("parquet")
-                 .option("checkpointLocation", f"{paths.checkpoint}/late")
-                 .option("path", paths.set_aside))
-        aside = aside.trigger(availableNow=True) if available_now else aside
-        queries.append(aside.start())
+        queries.append(start_late_records(spark, source, paths, available_now,
+                                          files_per_trigger))
     return queries
+
+
+def start_late_records(spark: SparkSession, source: str, paths: StreamPaths,
+                       available_now: bool = True, files_per_trigger: int | None = None
+                       ) -> StreamingQuery:
+    """Start the stream appending late records, once each, to ``paths.set_aside``.
+
+    An exactly-once file sink: a restarted stream neither loses nor repeats a
+    record.  Its progress is kept apart from the hourly counts', so either
+    stream can run alone.
+    """
+    late = (with_hour_and_lateness(distinct_records(bid_stream(spark, source,
+                                                               files_per_trigger)))
+            .where(F.col("late")).drop("late"))
+    aside = (late.writeStream.outputMode("append").format("parquet")
+             .option("checkpointLocation", f"{paths.checkpoint}/late")
+             .option("path", paths.set_aside))
+    aside = aside.trigger(availableNow=True) if available_now else aside
+    return aside.start()
