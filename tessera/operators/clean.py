@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.missing import is_missing, present
-from tessera.operators.aggregate import modes_dict
+from tessera.functions.missing import (double_sql, missing_sql, present, present_sql,
+                                       string_sql)
+from tessera.operators.aggregate import modes_dict, named_struct_sql, unpivot_aggregate_sql
 from tessera.operators.quantiles import interpolated_quantiles, lower_medians
 
 
@@ -70,18 +71,18 @@ def outlier_counts(df: DataFrame, fences: dict[str, Fence]) -> DataFrame:
     """Per column: quartiles, fences, values missing before and values blanked."""
     entries = []
     for c, fence in fences.items():
-        v = present(df, c)
-        outside = (v.isNotNull() & ((v < F.lit(fence.lower)) | (v > F.lit(fence.upper)))
-                   if fence.lower is not None else F.lit(False))
-        entries.append(F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit(fence.q1).cast("double").alias("q1"),
-            F.lit(fence.q3).cast("double").alias("q3"),
-            F.lit(fence.lower).cast("double").alias("lower_fence"),
-            F.lit(fence.upper).cast("double").alias("upper_fence"),
-            F.count_if(is_missing(df, c)).alias("missing_before"),
-            F.count_if(outside).alias("blanked")))
-    return df.agg(F.array(*entries).alias("rows")).select(F.inline("rows"))
+        v = present_sql(df, c, as_double=False)
+        outside = (f"{v} IS NOT NULL AND ({v} < {double_sql(fence.lower)} "
+                   f"OR {v} > {double_sql(fence.upper)})"
+                   if fence.lower is not None else "false")
+        bounds = [(name, "CAST(NULL AS DOUBLE)" if x is None else double_sql(x))
+                  for name, x in (("q1", fence.q1), ("q3", fence.q3),
+                                  ("lower_fence", fence.lower), ("upper_fence", fence.upper))]
+        entries.append(named_struct_sql(
+            [("column_name", string_sql(c)), *bounds,
+             ("missing_before", f"count_if({missing_sql(df, c)})"),
+             ("blanked", f"count_if({outside})")]))
+    return unpivot_aggregate_sql(df, entries)
 
 
 def fill_constants(df: DataFrame, numeric_value: float, text_values: dict[str, str],
