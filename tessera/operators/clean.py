@@ -104,8 +104,9 @@ def fill_constants(df: DataFrame, numeric_value: float, text_values: dict[str, s
 
 def fit_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Mean of the present values of each column, in one aggregate."""
-    row = df.agg(*[F.avg(present(df, c)).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
+    row = df.selectExpr(*[f"avg({present_sql(df, c)}) AS m{i}"
+                          for i, c in enumerate(columns)]).first()
+    return {c: row[f"m{i}"] for i, c in enumerate(columns)}
 
 
 def fit_lower_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
