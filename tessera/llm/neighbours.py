@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.steps import shuffle_width
 from tessera.sources.tables import read_table
 
 NEAREST = 20
@@ -31,8 +32,6 @@ RERANKED = 0.3
 LEAST_RERANKED = 20
 TILE = 2048
 QUERY_TILE = 512
-# Queries are sent to so many groups of tiles.
-TILE_GROUPS = 64
 QUERY_STEP = 20
 
 
@@ -133,28 +132,40 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
         return (np.frombuffer(ids, np.int64), np.frombuffer(matrix, np.float64).reshape(-1, size),
                 np.frombuffer(places, np.int16).reshape(-1, orders.kept))
 
+    def best(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        ids, scores = (np.concatenate(x) for x in zip(*found))
+        kept = np.lexsort((ids, -scores))[:nearest]
+        return ids[kept], scores[kept]
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {}  # by block of queries: the best of the tiles that this task has searched
         for batch in batches:
             for pair in zip(*batch.columns):
                 pair = [x.as_py() for x in pair]
                 ids, matrix, places = unpacked(*pair[:3])
                 query_ids, query_matrix, query_places = unpacked(*pair[3:])
                 agreed = agreement(places, query_places, orders.count)
-                found = [nearest_in_tile(ids, matrix, *query, nearest, share)
-                         for query in zip(agreed, query_ids, query_matrix)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(query_ids, [len(near) for near, _ in found])),
-                     pa.array(np.concatenate([near for near, _ in found])),
-                     pa.array(np.concatenate([scores for _, scores in found]))],
-                    ["query_id", "vec_id", "score"])
-
+                near = [nearest_in_tile(ids, matrix, *query, nearest, share)
+                        for query in zip(agreed, query_ids, query_matrix)]
+                before = found.get(pair[3])
+                found[pair[3]] = [best(x) for x in zip(before, near)] if before else near
+        for block, near in found.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(np.frombuffer(block, np.int64), [len(ids) for ids, _ in near])),
+                 *(pa.array(np.concatenate(x)) for x in zip(*near))], ["query_id", "vec_id", "score"])
+
+    # Tasks form a square: each searches some of the tiles for some of the query blocks.
+    side = max(1, round(shuffle_width(vectors) ** 0.5))
+    numbers = F.sequence(F.lit(0).cast("long"), F.lit(side - 1).cast("long"))
     kinds = "ids binary, vectors binary, orders binary"
-    index = rows.mapInArrow(tiles(TILE, False), kinds).withColumn(
-        "group", F.pmod(F.xxhash64("ids"), F.lit(TILE_GROUPS)))
+    index = rows.mapInArrow(tiles(TILE, False), kinds).select(
+        "*", F.pmod(F.xxhash64("ids"), F.lit(side)).alias("row"), F.explode(numbers).alias("column"))
     blocks = asked.mapInArrow(tiles(QUERY_TILE, True), kinds).select(
         *[F.col(c).alias(f"query_{c}") for c in ("ids", "vectors", "orders")],
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(TILE_GROUPS - 1).cast("long"))).alias("group"))
-    pairs = (index.repartition(TILE_GROUPS, "group").join(blocks.repartition(TILE_GROUPS, "group"), "group")
+        F.explode(numbers).alias("row"), F.pmod(F.xxhash64("ids"), F.lit(side)).alias("column"))
+    square = side * side
+    pairs = (index.repartition(square, "row", "column")
+             .join(blocks.repartition(square, "row", "column"), ["row", "column"])
              .select("ids", "vectors", "orders", "query_ids", "query_vectors", "query_orders"))
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
