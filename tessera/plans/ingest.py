@@ -9,7 +9,6 @@ and return the table they produced.  Each is a function of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from tessera.session import new_work_dir
 from tessera.sources import formats, typed_load
@@ -50,8 +49,7 @@ def bid_stream_auction_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = bid_stream.StreamPaths(checkpoint=f"{work}/checkpoint", table=f"{work}/table")
     query = bid_stream.start_auction_stats(spark, table_path(tables_dir, "bid_log"), paths)
     query.awaitTermination()
-    return bid_stream.read_results(spark, paths.table, ["auctionid"]).select(
-        "auctionid", "bids", "bidders", "max_bid", "last_bid_ts")
+    return bid_stream.read_auction_stats(spark, paths.table)
 
 
 BID_STREAM_AUCTION_STATS_SQL = """
@@ -64,12 +62,9 @@ FROM bid_log GROUP BY auctionid
 def bid_stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-time and late bids per hour of placement, kept by a stream, read as a table."""
     work = new_work_dir(spark, "bid-stream-hourly")
-    paths = bid_stream.StreamPaths(checkpoint=f"{work}/checkpoint", table=f"{work}/table",
-                                   set_aside=f"{work}/late")
-    for query in bid_stream.start_hourly_counts(spark, table_path(tables_dir, "bid_log"), paths):
-        query.awaitTermination()
-    return bid_stream.read_results(spark, paths.table, ["window_start", "window_end"]).select(
-        "window_start", "window_end", "bids", "late_bids")
+    paths = bid_stream.StreamPaths(checkpoint=f"{work}/checkpoint", table=f"{work}/table")
+    bid_stream.start_hourly_counts(spark, table_path(tables_dir, "bid_log"), paths).awaitTermination()
+    return bid_stream.read_hourly_counts(spark, paths.table)
 
 
 BID_STREAM_HOURLY_COUNTS_SQL = """
@@ -88,21 +83,14 @@ def bid_stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records the bid stream sets aside as late, once each, with their hour.
 
     A record is late when it arrives 24 hours or more after its UTC hour of
-    placement ends.  The stream writes such records to a table of their own
-    through an exactly-once file sink, so a restarted stream neither loses nor
-    repeats one; copies of a record are dropped before they are set aside.
+    placement ends.  The stream keeps such records in a table of their own; a
+    restarted stream neither loses nor repeats one, and copies are dropped.
     """
     work = new_work_dir(spark, "bid-stream-late")
     paths = bid_stream.StreamPaths(checkpoint=f"{work}/checkpoint", table=f"{work}/table",
                                    set_aside=f"{work}/late")
-    bid_stream.start_late_records(spark, table_path(tables_dir, "bid_log"),
-                                  paths).awaitTermination()
-    return spark.read.schema(LATE_RECORD_SCHEMA).parquet(paths.set_aside)
-
-
-LATE_RECORD_SCHEMA = T.StructType(
-    BID_LOG_SCHEMA.fields + [T.StructField("window_start", T.TimestampType()),
-                             T.StructField("window_end", T.TimestampType())])
+    bid_stream.start_hourly_counts(spark, table_path(tables_dir, "bid_log"), paths).awaitTermination()
+    return bid_stream.read_late_records(spark, paths.set_aside)
 
 
 BID_STREAM_LATE_RECORDS_SQL = """

@@ -1,27 +1,25 @@
 """Structured Streaming jobs over arriving bid records.
 
-Records arrive as Parquet files (one file or a folder of files) roughly in
-order of ``ingested_at``; copies of a record (same ``bid_id``) share every
-value, including ``ingested_at``.  Both jobs:
-
-* drop copies with a streaming de-duplication on ``(bid_id, ingested_at)``
-  under a watermark on ``ingested_at``, so the de-duplication state is
-  evicted once arrival time has moved past it;
-* keep their aggregation state (in RocksDB) and source progress in a
-  checkpoint folder, so a stopped and restarted job resumes without losing or
-  double counting a record;
-* run in update mode and append the rows a trigger changed, tagged with the
-  trigger's batch id, to a Parquet change log (``foreachBatch`` append).
-  ``read_results`` gives the latest row per key.  A trigger replayed after a
-  failure appends the same rows again, which the latest-per-key read absorbs,
-  and nothing is ever replaced or deleted.
-
-Run them with ``trigger(availableNow=True)`` to process what has arrived and
-stop, or with a processing-time trigger to keep running.
+Records arrive as Parquet files (one file or a folder of files) in any order.
+Copies of a record (same ``bid_id``) share every value, including
+``ingested_at``, so each job keeps a ledger of the ids it has accepted, by day
+of arrival, and compares a trigger's records with the ledger's same days only.
+A copy is recognised, and a late file accepted, however long after it comes.
+
+Each trigger appends what its new records add to the results, tagged with the
+trigger's id, and enters the records in the ledger last.  A trigger that is
+run again after a failure ignores its own entries and appends the same rows
+again; the readers count equal rows of a trigger once.  So a stopped and
+restarted job neither loses nor repeats a record, and nothing is ever replaced
+or deleted.
+
+Run the jobs with ``available_now`` to process what has arrived and stop, or
+without it to keep running.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +28,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.sources.tables import BID_LOG_SCHEMA
 
-# How far arrival times may go backwards between files before a copy is no
-# longer recognised as one.
-ARRIVAL_DELAY = "2 hours"
 # A record is on time when it arrives before its hour ends plus this allowance.
 LATE_ALLOWANCE_HOURS = 24
+FILES_PER_TRIGGER = 200
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = ("org.apache.spark.sql.execution.streaming.state."
-                       "RocksDBStateStoreProvider")
+LEDGER_SCHEMA = "bid_id long, batch_id long, arrival_day int"
+AUCTION_SCHEMA = "auctionid long, bids long, max_bid double, last_bid_ts timestamp, batch_id long"
+BIDDER_SCHEMA = "auctionid long, bidder string"
+HOUR_SCHEMA = "window_start timestamp, window_end timestamp, bids long, late_bids long, batch_id long"
 
 
 @dataclass(frozen=True)
@@ -56,49 +53,68 @@ def exact_path_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (spilling to local disk, snapshotted to the
-    checkpoint) unless the session already chose a state store."""
-    if not spark.conf.get(STATE_STORE, None) or "HDFSBacked" in spark.conf.get(STATE_STORE):
-        spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
-
-
-def bid_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None
+def bid_stream(spark: SparkSession, source: str, files_per_trigger: int = FILES_PER_TRIGGER
                ) -> DataFrame:
     """Bid records arriving as Parquet files under ``source``, with the declared schema."""
-    use_disk_backed_state(spark)
-    reader = spark.readStream.schema(BID_LOG_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(exact_path_glob(source))
+    return (spark.readStream.schema(BID_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(exact_path_glob(source)))
 
 
-def distinct_records(stream: DataFrame) -> DataFrame:
-    """Each record once: copies share bid_id and arrival time."""
-    return (stream.withWatermark("ingested_at", ARRIVAL_DELAY)
-            .dropDuplicates(["bid_id", "ingested_at"]))
+def new_records(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
+    """The records of a trigger that no earlier trigger has accepted, once each."""
+    day = F.floor(F.unix_micros("ingested_at") / 86_400_000_000).cast("int")
+    records = batch.withColumn("arrival_day", day)
+    days = [row[0] for row in records.select("arrival_day").distinct().collect()]
+    seen = batch.sparkSession.read.schema(LEDGER_SCHEMA).parquet(ledger).where(
+        F.col("arrival_day").isin(days) & (F.col("batch_id") < batch_id))
+    return records.distinct().join(seen.select("bid_id"), "bid_id", "left_anti")
 
 
-def auction_stats(stream: DataFrame) -> DataFrame:
-    """Running per-auction bids, distinct bidders, highest bid and latest bid time.
+def _append(rows: DataFrame, path: str, batch_id: int) -> None:
+    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+
+
+def _start(spark: SparkSession, source: str, checkpoint: str, write: Callable[[DataFrame, int], None],
+           available_now: bool, files_per_trigger: int) -> StreamingQuery:
+    """Start a stream that hands the new records of each trigger to ``write``."""
+    ledger = f"{checkpoint}/ledger"
+    spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").partitionBy("arrival_day").parquet(ledger)
+
+    def accept(batch: DataFrame, batch_id: int) -> None:
+        records = new_records(batch, batch_id, ledger).persist()
+        write(records.drop("arrival_day"), batch_id)
+        (records.select("bid_id", F.lit(batch_id).cast("long").alias("batch_id"), "arrival_day")
+         .write.mode("append").partitionBy("arrival_day").parquet(ledger))
+        records.unpersist()
+
+    writer = (bid_stream(spark, source, files_per_trigger).writeStream
+              .option("checkpointLocation", f"{checkpoint}/progress").foreachBatch(accept))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_auction_stats(spark: SparkSession, source: str, paths: StreamPaths,
+                        available_now: bool = True, files_per_trigger: int = FILES_PER_TRIGGER
+                        ) -> StreamingQuery:
+    """Start the per-auction statistics; read them with ``read_auction_stats``."""
+    def write(records: DataFrame, batch_id: int) -> None:
+        _append(records.groupBy("auctionid").agg(
+            F.count("bid").alias("bids"), F.max("bid").alias("max_bid"),
+            F.max("bid_ts").alias("last_bid_ts")), f"{paths.table}/bids", batch_id)
+        _append(records.where("bidder is not null").select("auctionid", "bidder").distinct(),
+                f"{paths.table}/bidders", batch_id)
+
+    return _start(spark, source, paths.checkpoint, write, available_now, files_per_trigger)
 
-    Bidders are counted by a second de-duplication on (auctionid, bidder):
-    each pair contributes one the first time it is seen.  That state is
-    spread over the state store by the pair's hash, so a hot auction's
-    bidders never sit in one place.
-    """
-    records = distinct_records(stream).select(
-        "auctionid", "bid", "bid_ts", F.lit(0).alias("new_bidder"))
-    first_pairs = (stream.where(F.col("bidder").isNotNull())
-                   .dropDuplicates(["auctionid", "bidder"])
-                   .select("auctionid", F.lit(None).cast("double").alias("bid"),
-                           F.lit(None).cast("timestamp").alias("bid_ts"),
-                           F.lit(1).alias("new_bidder")))
-    return (records.unionByName(first_pairs).groupBy("auctionid")
-            .agg(F.count("bid").alias("bids"),
-                 F.sum("new_bidder").cast("bigint").alias("bidders"),
-                 F.max("bid").alias("max_bid"),
-                 F.max("bid_ts").alias("last_bid_ts")))
+
+def read_auction_stats(spark: SparkSession, table: str) -> DataFrame:
+    """Bids, distinct bidders, highest bid and latest bid time of each auction so far."""
+    bids = spark.read.schema(AUCTION_SCHEMA).parquet(f"{table}/bids").distinct()
+    pairs = spark.read.schema(BIDDER_SCHEMA).parquet(f"{table}/bidders").distinct()
+    bidders = pairs.groupBy("auctionid").agg(F.count("*").alias("bidders"))
+    return (bids.groupBy("auctionid").agg(F.sum("bids").alias("bids"), F.max("max_bid").alias("max_bid"),
+                                          F.max("last_bid_ts").alias("last_bid_ts"))
+            .join(bidders, "auctionid", "left")
+            .select("auctionid", "bids", F.coalesce("bidders", F.lit(0)).alias("bidders"), "max_bid", "last_bid_ts"))
 
 
 def with_hour_and_lateness(records: DataFrame) -> DataFrame:
@@ -112,77 +128,32 @@ def with_hour_and_lateness(records: DataFrame) -> DataFrame:
             .withColumn("late", F.col("ingested_at") >= deadline))
 
 
-def hourly_counts(stream: DataFrame) -> DataFrame:
-    """Distinct on-time and late bids per hour of placement."""
-    timed = with_hour_and_lateness(distinct_records(stream))
-    return (timed.groupBy("window_start", "window_end")
-            .agg(F.count_if(~F.col("late")).alias("bids"),
-                 F.count_if(F.col("late")).alias("late_bids")))
-
-
-def _append_changes(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-            .write.mode("append").parquet(path)
-    return write
-
+def start_hourly_counts(spark: SparkSession, source: str, paths: StreamPaths,
+                        available_now: bool = True, files_per_trigger: int = FILES_PER_TRIGGER
+                        ) -> StreamingQuery:
+    """Start the counts per hour of placement; read them with ``read_hourly_counts``.
 
-def read_results(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """The current result: the latest changed row per key in a change log."""
-    changes = spark.read.parquet(table)
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    latest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("latest")
-    return changes.groupBy(*keys).agg(latest).select(
-        *keys, *[F.col(f"latest.{c}").alias(c) for c in values])
+    Late records (arriving 24 hours or more after their hour ends) are counted
+    apart and, with ``paths.set_aside``, also kept in a table of their own.
+    """
+    def write(records: DataFrame, batch_id: int) -> None:
+        timed = with_hour_and_lateness(records)
+        _append(timed.groupBy("window_start", "window_end").agg(
+            F.count_if(~F.col("late")).alias("bids"), F.count_if(F.col("late")).alias("late_bids")),
+            paths.table, batch_id)
+        if paths.set_aside:
+            _append(timed.where("late").drop("late"), paths.set_aside, batch_id)
 
+    return _start(spark, source, paths.checkpoint, write, available_now, files_per_trigger)
 
-def start_auction_stats(spark: SparkSession, source: str, paths: StreamPaths,
-                        available_now: bool = True, files_per_trigger: int | None = None
-                        ) -> StreamingQuery:
-    """Start the per-auction statistics stream; its change log is ``paths.table``."""
-    result = auction_stats(bid_stream(spark, source, files_per_trigger))
-    writer = (result.writeStream.outputMode("update")
-              .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(_append_changes(paths.table)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
 
+def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Distinct on-time and late bids per hour of placement so far."""
+    return (spark.read.schema(HOUR_SCHEMA).parquet(table).distinct().groupBy("window_start", "window_end")
+            .agg(F.sum("bids").alias("bids"), F.sum("late_bids").alias("late_bids")))
 
-def start_hourly_counts(spark: SparkSession, source: str, paths: StreamPaths,
-                        available_now: bool = True, files_per_trigger: int | None = None
-                        ) -> list[StreamingQuery]:
-    """Start the hourly counts stream and, if asked, the stream setting late records aside.
 
-    Late records (arriving 24 hours or more after their hour ends) are
-    counted in ``late_bids`` and, with ``paths.set_aside``, also appended
-    once each to a Parquet table of their own by an exactly-once file sink.
-    """
-    stream = bid_stream(spark, source, files_per_trigger)
-    counts = (hourly_counts(stream).writeStream.outputMode("update")
-              .option("checkpointLocation", f"{paths.checkpoint}/counts")
-              .foreachBatch(_append_changes(paths.table)))
-    counts = counts.trigger(availableNow=True) if available_now else counts
-    queries = [counts.start()]
-    if paths.set_aside:
-        queries.append(start_late_records(spark, source, paths, available_now,
-                                          files_per_trigger))
-    return queries
-
-
-def start_late_records(spark: SparkSession, source: str, paths: StreamPaths,
-                       available_now: bool = True, files_per_trigger: int | None = None
-                       ) -> StreamingQuery:
-    """Start the stream appending late records, once each, to ``paths.set_aside``.
-
-    An exactly-once file sink: a restarted stream neither loses nor repeats a
-    record.  Its progress is kept apart from the hourly counts', so either
-    stream can run alone.
-    """
-    late = (with_hour_and_lateness(distinct_records(bid_stream(spark, source,
-                                                               files_per_trigger)))
-            .where(F.col("late")).drop("late"))
-    aside = (late.writeStream.outputMode("append").format("parquet")
-             .option("checkpointLocation", f"{paths.checkpoint}/late")
-             .option("path", paths.set_aside))
-    aside = aside.trigger(availableNow=True) if available_now else aside
-    return aside.start()
+def read_late_records(spark: SparkSession, set_aside: str) -> DataFrame:
+    """The late records set aside so far, once each, with their hour."""
+    return (spark.read.schema(f"{BID_LOG_SCHEMA.toDDL()}, window_start timestamp, window_end timestamp")
+            .parquet(set_aside).distinct())

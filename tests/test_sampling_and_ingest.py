@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.sampling import keyed_sample, keyed_split
 from tessera.plans import housing, ingest
-from tessera.sources import typed_load, versions
+from tessera.sources import csv, typed_load, versions
 from tessera.sources.tables import BID_LOG_SCHEMA
 from tessera.streaming import bid_stream
 
@@ -47,6 +47,16 @@ def test_csv_load_reads_back_the_same_values(spark, odd):
     assert profile["var"].data_type == "string" and profile["crim"].data_type == "double"
 
 
+def test_csv_keeps_every_value_but_empty_text(spark, odd):
+    tracts = spark.read.parquet(os.path.join(odd, "housing_tracts.parquet"))
+    folder = f"{_fresh('csv')}/tracts"
+    csv.write_csv(tracts, folder)
+    back = csv.read_csv(spark, folder, tracts.schema)
+    want = tracts.withColumn("var", F.when(F.col("var") != "", F.col("var")))
+    assert tracts.where("var like ' %' or var like '% '").count() > 0
+    assert back.exceptAll(want).count() == want.exceptAll(back).count() == 0
+
+
 def test_format_roundtrip_reports_equal_rows(spark, odd):
     rows = ingest.bid_format_roundtrip(spark, odd).collect()
     assert [r.format for r in rows] == ["parquet", "json", "orc"]
@@ -74,30 +84,27 @@ def _land(spark, frame, staging: str, arrivals: str, name: str) -> None:
     os.rename(f"{staging}/{name}/{part}", f"{arrivals}/{name}.parquet")
 
 
-def test_auction_stream_restarts_without_loss_or_double_counting(spark, odd):
-    source = os.path.join(odd, "bid_log.parquet")
-    staging, arrivals, work = _fresh("stage"), _fresh("arrivals"), _fresh("stream")
-    bids = spark.read.schema(BID_LOG_SCHEMA).parquet(source)
-    timed = bids.withColumn("u", F.unix_micros("ingested_at"))
-    cuts = timed.approxQuantile("u", [0.25, 0.5, 0.75], 0.0)
-    edges = [None] + cuts + [None]
-    paths = bid_stream.StreamPaths(checkpoint=f"{work}/cp", table=f"{work}/table")
+def _arrive_out_of_order(spark, bids, arrivals: str, start) -> None:
+    """Land the records in four random parts, then copies of some; one file per trigger, with restarts."""
+    staging = _fresh("stage")
+    part = F.pmod(F.xxhash64("bid_id", F.col("ingested_at"), F.rand(5)), F.lit(4))
+    parts = bids.withColumn("part", part).persist()
     for i in range(4):
-        cond = F.lit(True)
-        if edges[i] is not None:
-            cond = cond & (F.col("u") > edges[i])
-        if edges[i + 1] is not None:
-            cond = cond & (F.col("u") <= edges[i + 1])
-        _land(spark, timed.where(cond).drop("u"), staging, arrivals, f"arrival-{i}")
+        _land(spark, parts.where(F.col("part") == i).drop("part"), staging, arrivals, f"arrival-{i}")
         if i in (1, 3):
-            # Stop and restart from the checkpoint after some arrivals.
-            bid_stream.start_auction_stats(spark, arrivals, paths).awaitTermination()
-    # Copies of the latest, already counted records arrive again after the restart.
-    latest = bids.orderBy(F.col("ingested_at").desc()).limit(20)
-    _land(spark, latest, staging, arrivals, "replayed")
-    bid_stream.start_auction_stats(spark, arrivals, paths).awaitTermination()
-    results = bid_stream.read_results(spark, paths.table, ["auctionid"])
-    got = {r.auctionid: tuple(r)[1:] for r in results.collect()}
+            start().awaitTermination()
+    parts.unpersist()
+    _land(spark, bids.orderBy(F.col("ingested_at").desc()).limit(50), staging, arrivals, "again")
+    start().awaitTermination()
+
+
+def test_auction_stream_counts_each_bid_once_in_any_order_of_arrival(spark, odd):
+    bids = spark.read.schema(BID_LOG_SCHEMA).parquet(os.path.join(odd, "bid_log.parquet"))
+    arrivals, work = _fresh("arrivals"), _fresh("stream")
+    paths = bid_stream.StreamPaths(checkpoint=f"{work}/cp", table=f"{work}/table")
+    _arrive_out_of_order(spark, bids, arrivals, lambda: bid_stream.start_auction_stats(
+        spark, arrivals, paths, files_per_trigger=1))
+    got = {r.auctionid: tuple(r)[1:] for r in bid_stream.read_auction_stats(spark, paths.table).collect()}
     want = {r.auctionid: tuple(r)[1:] for r in bids.groupBy("auctionid").agg(
         F.count_distinct(F.when(F.col("bid").isNotNull(), F.col("bid_id"))).alias("bids"),
         F.count_distinct("bidder").alias("bidders"), F.max("bid").alias("max_bid"),
@@ -105,50 +112,34 @@ def test_auction_stream_restarts_without_loss_or_double_counting(spark, odd):
     assert want and got == want
 
 
-def test_hourly_stream_sets_late_records_aside(spark, odd):
-    source = os.path.join(odd, "bid_log.parquet")
-    work = _fresh("hourly")
-    paths = bid_stream.StreamPaths(checkpoint=f"{work}/cp", table=f"{work}/table",
-                                   set_aside=f"{work}/late")
-    for q in bid_stream.start_hourly_counts(spark, source, paths):
-        q.awaitTermination()
-    counts = bid_stream.read_results(spark, paths.table, ["window_start", "window_end"])
-    late_total = counts.agg(F.sum("late_bids")).first()[0]
-    aside = spark.read.parquet(paths.set_aside)
-    assert aside.count() == aside.select("bid_id").distinct().count() == late_total
-    assert counts.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
-
-
-def test_late_records_are_set_aside_once_across_restarts(spark, odd):
-    source = os.path.join(odd, "bid_log.parquet")
-    staging, arrivals, work = _fresh("stage"), _fresh("arrivals"), _fresh("late")
-    bids = spark.read.schema(BID_LOG_SCHEMA).parquet(source)
-    timed = bids.withColumn("u", F.unix_micros("ingested_at"))
-    cuts = timed.approxQuantile("u", [0.25, 0.5, 0.75], 0.0)
-    edges = [None] + cuts + [None]
+def test_hourly_stream_counts_and_sets_aside_in_any_order_of_arrival(spark, odd):
+    bids = spark.read.schema(BID_LOG_SCHEMA).parquet(os.path.join(odd, "bid_log.parquet"))
+    arrivals, work = _fresh("arrivals"), _fresh("hourly")
     paths = bid_stream.StreamPaths(checkpoint=f"{work}/cp", table=f"{work}/table",
                                    set_aside=f"{work}/late")
-    for i in range(4):
-        cond = F.lit(True)
-        if edges[i] is not None:
-            cond = cond & (F.col("u") > edges[i])
-        if edges[i + 1] is not None:
-            cond = cond & (F.col("u") <= edges[i + 1])
-        _land(spark, timed.where(cond).drop("u"), staging, arrivals, f"arrival-{i}")
-        if i in (1, 3):
-            for q in bid_stream.start_hourly_counts(spark, arrivals, paths):
-                q.awaitTermination()
-    # Copies of the latest records, late ones among them, arrive again after the restart.
-    latest = bids.orderBy(F.col("ingested_at").desc()).limit(50)
-    _land(spark, latest, staging, arrivals, "replayed")
-    for q in bid_stream.start_hourly_counts(spark, arrivals, paths):
-        q.awaitTermination()
+    _arrive_out_of_order(spark, bids, arrivals, lambda: bid_stream.start_hourly_counts(
+        spark, arrivals, paths, files_per_trigger=1))
 
     raw = bids.toPandas().drop_duplicates()
     hour = raw["bid_ts"].dt.floor("h")
-    late = raw[raw["ingested_at"] >= hour + pd.Timedelta(hours=25)]
-    want = sorted(zip(late["bid_id"], hour[late.index]))
-    aside = spark.read.parquet(paths.set_aside).toPandas()
-    got = sorted(zip(aside["bid_id"], aside["window_start"]))
-    assert want and got == want
+    is_late = raw["ingested_at"] >= hour + pd.Timedelta(hours=25)
+    want = raw.assign(hour=hour, late=is_late).groupby("hour")["late"].agg(["size", "sum"])
+    counts = bid_stream.read_hourly_counts(spark, paths.table).toPandas().set_index("window_start").sort_index()
+    assert (counts["late_bids"] == want["sum"]).all() and len(counts) == len(want)
+    assert (counts["bids"] + counts["late_bids"] == want["size"]).all()
+
+    aside = bid_stream.read_late_records(spark, paths.set_aside).toPandas()
+    assert sorted(zip(aside["bid_id"], aside["window_start"])) == sorted(
+        zip(raw["bid_id"][is_late], hour[is_late]))
     assert (aside["window_end"] - aside["window_start"] == pd.Timedelta(hours=1)).all()
+
+
+def test_a_trigger_that_runs_again_adds_nothing(spark, odd):
+    bids = spark.read.schema(BID_LOG_SCHEMA).parquet(os.path.join(odd, "bid_log.parquet")).limit(500)
+    ledger = f"{_fresh('ledger')}/ledger"
+    day = F.floor(F.unix_micros("ingested_at") / 86_400_000_000).cast("int")
+    (bids.select("bid_id", F.lit(3).cast("long").alias("batch_id"), day.alias("arrival_day"))
+     .write.partitionBy("arrival_day").parquet(ledger))
+    once = bids.select("bid_id").distinct().count()
+    assert bid_stream.new_records(bids, 3, ledger).count() == once
+    assert bid_stream.new_records(bids, 4, ledger).count() == 0
