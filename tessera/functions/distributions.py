@@ -1,115 +1,82 @@
 """Tail probabilities of Student's t and the chi-square distribution.
 
-Test statistics are aggregated on Spark; turning one into a p-value needs the
-regularised incomplete beta and gamma functions, evaluated here with NumPy
-(continued fractions and series, as in standard numerical references).  The
-pandas UDF wrappers apply them to the few rows of a test result on an
-executor, so results stay lazy DataFrames.
+Test statistics are aggregated on Spark; the p-value is the area under the
+density beyond the statistic, divided by the whole area.  Both areas are
+integrated numerically from the density without its constant factor, so
+nothing overflows or cancels at huge degrees of freedom.  The pandas UDFs
+apply this to the few rows of a test result, so results stay lazy DataFrames.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 500
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction for the incomplete beta function (modified Lentz)."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, _MAX_ITER + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def betainc_regularized(a: float, b: float, x: float) -> float:
-    """I_x(a, b), the regularised incomplete beta function."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(200)
+# A density that has fallen by this factor's logarithm no longer adds to an area.
+_NEGLIGIBLE = 45.0
 
 
-def gammainc_upper_regularized(a: float, x: float) -> float:
-    """Q(a, x) = Gamma(a, x) / Gamma(a), the regularised upper incomplete gamma."""
-    if x <= 0.0:
-        return 1.0
-    log_front = -x + a * math.log(x) - math.lgamma(a)
-    if x < a + 1.0:
-        # Series for the lower function P, then Q = 1 - P.
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(_MAX_ITER * 4):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(log_front))
-    # Continued fraction for Q (modified Lentz).
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER + 1):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(log_front) * h
+def _area(density: Callable[[np.ndarray], np.ndarray], start: float, end: float) -> float:
+    """Integral from start to end; points crowd at the end, where a density may have a corner."""
+    left = (1 - _NODES) / 2
+    at = end - (end - start) * left ** 4
+    return float(np.sum(_WEIGHTS * density(at) * 2 * left ** 3) * (end - start))
 
 
 def student_t_two_sided(t: float | None, df: float | None) -> float | None:
-    """P(|T| >= |t|) for Student's t with ``df`` (possibly fractional) degrees of freedom."""
+    """P(|T| >= |t|) for Student's t with ``df`` (at least 1, possibly fractional) degrees of freedom.
+
+    With t = sqrt(df) tan(angle) the density is a power of the angle's cosine.
+    """
     if t is None or df is None or not np.isfinite(df) or df <= 0 or np.isnan(t):
         return None
     if np.isinf(t):
         return 0.0
-    return betainc_regularized(df / 2.0, 0.5, df / (df + t * t))
+
+    def log_cosine(angle):
+        return 0.5 * np.log1p(-np.minimum(np.sin(angle) ** 2, 1 - 1e-16))
+
+    def beyond(angle: float) -> float:
+        """Area beyond an angle, relative to the density there."""
+        top, fall = log_cosine(angle), _NEGLIGIBLE / (df - 1) if df > 1 else math.inf
+        end = math.asin(math.sqrt(-math.expm1(2 * (top - fall))))
+        return _area(lambda x: np.exp((df - 1) * (log_cosine(x) - top)), angle, end)
+
+    start = math.atan(abs(t) / math.sqrt(df))
+    return min(1.0, math.exp((df - 1) * log_cosine(start)) * beyond(start) / beyond(0.0))
 
 
 def chi_square_upper(x: float | None, df: float | None) -> float | None:
-    """P(X >= x) for a chi-square variable with ``df`` degrees of freedom."""
+    """P(X >= x) for a chi-square variable with ``df`` (at least 1) degrees of freedom.
+
+    The density of the root of X is highest at sqrt(df - 1) and falls at least
+    as fast as a normal density on both sides.
+    """
     if x is None or df is None or df <= 0 or np.isnan(x):
         return None
-    return gammainc_upper_regularized(df / 2.0, x / 2.0)
+    if x <= 0:
+        return 1.0
+    peak, width = math.sqrt(max(df - 1, 0.0)), math.sqrt(2 * _NEGLIGIBLE)
+
+    def log_density(root):
+        if not peak:
+            return -root * root / 2
+        off = (root - peak) / peak
+        return peak * peak * (np.log1p(off) - off - off * off / 2)
+
+    low, high = max(peak - width, 0.0), peak + width
+    start = max(math.sqrt(x), low)
+    top = log_density(max(start, peak)) if start > 0 else 0.0
+    slope = start - peak * peak / start if start > peak else 0.0
+    end = max(start, peak) + min(width, _NEGLIGIBLE / slope if slope > 0 else width)
+    tail = _area(lambda r: np.exp(log_density(r) - top), start, end)
+    return min(1.0, math.exp(top) * tail / _area(lambda r: np.exp(log_density(r)), low, high))
 
 
 def _vectorise(fn, a: pd.Series, b: pd.Series) -> pd.Series:

@@ -74,13 +74,3 @@ def present_sql(df: DataFrame, name: str, as_double: bool = True) -> str:
     if is_floating(column_type(df, name)):
         c = f"CASE WHEN NOT isnan({c}) THEN {c} END"
     return f"CAST({c} AS DOUBLE)" if as_double else c
-
-
-def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
-    return [f.name for f in df.schema.fields
-            if is_numeric(f.dataType) and f.name not in exclude]
-
-
-def string_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
-    return [f.name for f in df.schema.fields
-            if isinstance(f.dataType, T.StringType) and f.name not in exclude]

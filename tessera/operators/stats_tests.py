@@ -29,7 +29,8 @@ def chi_square_independence(df: DataFrame, a: str, b: str) -> DataFrame:
     joined = cells.join(row_tot, a).join(col_tot, b)
     stats = joined.agg(
         F.sum("o").alias("n"),
-        F.sum(F.col("o") * F.col("o") / (F.col("row_total") * F.col("col_total")))
+        # As doubles: products of counts would overflow on huge tables.
+        F.sum(F.col("o").cast("double") / F.col("row_total") * F.col("o") / F.col("col_total"))
         .alias("ratio"),
         F.count_distinct(a).alias("r"),
         F.count_distinct(b).alias("c"))
