@@ -62,26 +62,39 @@ def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable, schema: T.Struc
 
 
 def reduce_groups(df: DataFrame, keys: Sequence[str], reducer: FrameFn,
-                  schema: T.StructType | str, buckets: int | None = None) -> DataFrame:
+                  schema: T.StructType | str) -> DataFrame:
     """Per-group reduction by a user function, safe for many and for huge groups.
 
     ``reducer`` maps a frame holding rows of one or more groups to one row per
     group it saw, with the same columns as its input (for example a pandas
     ``groupby(keys).max()``), so it can be applied again to its own output.
 
-    It runs in two steps.  First on every Arrow batch where the rows lie, with
-    no shuffle: a hot key is thereby reduced inside every task holding it.
-    Then the partial rows, hashed by key into ``buckets`` slices, are reduced
-    once more, each slice in one call.  The number of Python calls depends on
-    batches and buckets, not on the number of groups.
+    It runs first on every Arrow batch where the rows lie: a hot key is thereby
+    reduced inside every task holding it.  The partial rows are then brought
+    together and sorted by key, and reduced again batch by batch; the last
+    group of a batch is carried over, as it may go on.  No step holds more
+    than a batch and one row.
     """
-    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(keys)
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield reducer(batch)
 
+    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        open_group = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            last = batch.iloc[-1]
+            rows = reducer(batch if open_group is None else pd.concat([open_group, batch]))
+            goes_on = pd.Series(True, rows.index)
+            for key in keys:
+                goes_on &= rows[key].isna() if pd.isna(last[key]) else rows[key] == last[key]
+            yield rows[~goes_on]
+            open_group = rows[goes_on]
+        if open_group is not None:
+            yield open_group
+
     partial = df.mapInPandas(per_batch, schema)
-    sliced = partial.withColumn("_bucket", F.pmod(F.hash(*keys), F.lit(buckets)))
-    return sliced.groupBy("_bucket").applyInPandas(
-        lambda pdf: reducer(pdf.drop(columns=["_bucket"])), schema)
+    return partial.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(merged, schema)

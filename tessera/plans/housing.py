@@ -171,22 +171,17 @@ FROM housing_tracts WHERE indus <= 5 GROUP BY chas
 def chas_left_join_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-chas sum of crim left-joined to per-chas mean of zn on plain equality.
 
-    Stated in SQL over the registered table.  Both sides are aggregates with
-    one row per chas value, so the join is between two tiny tables (adaptive
-    execution broadcasts one side); the NULL group finds no partner.
+    Both aggregates come from one grouping of the tracts, a few rows that are
+    then joined to themselves; the group without chas finds no partner.
     """
-    return sql_over_tables(spark, tables_dir, ("housing_tracts",), """
-        SELECT DISTINCT a.chas, a.crim_sum, b.zn_avg
-        FROM (SELECT chas, sum(crim) AS crim_sum FROM housing_tracts GROUP BY chas) a
-        LEFT JOIN (SELECT chas, avg(zn) AS zn_avg FROM housing_tracts GROUP BY chas) b
-          ON a.chas = b.chas""")
+    groups = housing(spark, tables_dir).groupBy("chas").agg(
+        F.sum("crim").alias("crim_sum"), F.avg("zn").alias("zn_avg"))
+    return groups.drop("zn_avg").join(groups.drop("crim_sum"), "chas", "left")
 
 
 CHAS_LEFT_JOIN_AGGREGATES_SQL = """
-SELECT DISTINCT a.chas, a.crim_sum, b.zn_avg
-FROM (SELECT chas, sum(crim) AS crim_sum FROM housing_tracts GROUP BY chas) a
-LEFT JOIN (SELECT chas, avg(zn) AS zn_avg FROM housing_tracts GROUP BY chas) b
-  ON a.chas = b.chas
+SELECT chas, sum(crim) AS crim_sum, CASE WHEN chas IS NOT NULL THEN avg(zn) END AS zn_avg
+FROM housing_tracts GROUP BY ALL
 """
 
 
@@ -480,8 +475,9 @@ def housing_cooks_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = rows.select("tract_id", e.alias("residual"), model.leverage().alias("leverage"))
     h = F.col("leverage")
     cooks = (F.col("residual") * F.col("residual") * h
-             / (F.lit(p * s2 if s2 else None) * (1 - h) * (1 - h)))
-    return scored.withColumn("cooks_distance", cooks)
+             / F.lit(p * s2 if s2 else None))
+    # A row that alone decides a coefficient has leverage 1, and no distance.
+    return scored.withColumn("cooks_distance", F.try_divide(cooks, (1 - h) * (1 - h)))
 
 
 def housing_glm_mape(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ def write_csv(df: DataFrame, folder: str) -> None:
      .option("header", True)
      .option("nullValue", "")
      .option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .csv(folder))
 
 
