@@ -3,38 +3,33 @@
 Exact quantiles are needed for outlier fences (interpolated quartiles) and for
 median fills (the lower median, an observed value).  Spark's exact
 ``percentile`` keeps every distinct value of a column in one aggregation
-buffer, which does not survive a large table.  Instead the exact value at a
-given rank is found in three passes whose per-task work stays bounded:
-
-1. count the present values of every column (one aggregate);
-2. bracket every wanted rank with ``percentile_approx`` at slightly lower and
-   higher percentages (one aggregate of small sketches);
-3. count the values below each bracket and rank only the distinct values
-   inside it (a broadcast join against the tiny bracket table passing only
-   in-bracket values, a map-side pre-aggregation and a window per bracket),
-   both branches in one action.  When all brackets together provably hold
-   few values, one aggregate collects them and the ranking is done on the
-   driver instead.
-
-A bracket holds about ``6 n / accuracy`` values; a bracket expected to hold
-more than a couple of million is first narrowed by sketching only the values
-inside it, so no task ever ranks more than that, whatever the table size.
-If the sketch ever missed its bound, the affected rank is recomputed with an
-open bracket, so results are always exact.
+buffer, which does not survive a large table.  Instead the value at a rank is
+guessed and confirmed in rounds, each of two aggregates:
+
+1. a sketch of the values that can still have the rank proposes the value at
+   the rank and one on either side of it;
+2. the table is counted against the proposals: how many values are below each,
+   and how many are at most as large.
+
+A proposal whose counts enclose the rank is the exact value.  Otherwise the
+counts tell between which proposals it lies, and the next round looks only
+there, at some thousandth of the values.  Repeated values end the search
+early.  Only sketches and counts leave a task, never rows, at any table size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions.missing import double_sql, present, present_sql
 
-DEFAULT_ACCURACY = 200_000
+# Relative accuracy of the sketches; their size is bounded by it.
+DEFAULT_ACCURACY = 10_000
 
 
 def present_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
@@ -44,219 +39,67 @@ def present_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     return {c: int(row[f"n{i}"]) for i, c in enumerate(columns)}
 
 
-def _brackets(df: DataFrame, wanted: dict[str, list[int]], counts: dict[str, int],
-              accuracy: int) -> dict[tuple[str, int], tuple[float | None, float | None]]:
-    """Values surely at or below and at or above each wanted rank."""
-    eps = 3.0 / accuracy
-    aggs, keys = [], []
-    for c, ranks in wanted.items():
-        n = counts[c]
-        pcts = []
-        for k in ranks:
-            pcts.append(min(1.0, max(0.0, k / n - eps)))
-            pcts.append(min(1.0, max(0.0, k / n + eps)))
-        pct_sql = ", ".join(double_sql(x) for x in pcts)
-        aggs.append(f"percentile_approx({present_sql(df, c)}, array({pct_sql}), {int(accuracy)})"
-                    f" AS s{len(keys)}")
-        keys.append(c)
-    if not aggs:
-        return {}
-    row = df.selectExpr(*aggs).first()
-    out = {}
-    for j, c in enumerate(keys):
-        values = row[f"s{j}"]
-        for i, k in enumerate(wanted[c]):
-            lo, hi = values[2 * i], values[2 * i + 1]
-            # Percentages clipped to the ends give the exact minimum and maximum.
-            out[(c, k)] = (None if k / counts[c] - eps <= 0 else lo,
-                           None if k / counts[c] + eps >= 1 else hi)
-    return out
-
-
-def _select_in_brackets(spark: SparkSession, df: DataFrame,
-                        brackets: dict[tuple[str, int], tuple[float | None, float | None]]
-                        ) -> dict[tuple[str, int], tuple[float | None, bool]]:
-    """Exact value at each rank, searching only inside its bracket.
+class _Search(NamedTuple):
+    """A rank and the values it lies between, both excluded; ``below`` counts those up to ``low``."""
+    column: str
+    rank: int
+    low: float | None
+    high: float | None
+    below: int
+    inside: int
 
-    One action with two branches: an aggregate counting, per bracket, the
-    values below it (one row per bracket), and a broadcast join passing only
-    the values inside each bracket, pre-aggregated per distinct value.  A
-    running count per bracket, started at the count below it, finds the first
-    value reaching the rank.
-    """
-    if not brackets:
-        return {}
-    targets = [(i, c, k, lo, hi) for i, ((c, k), (lo, hi)) in enumerate(brackets.items())]
-    columns = sorted({c for _, c, _, _, _ in targets})
-    target_schema = T.StructType([
-        T.StructField("target", T.IntegerType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("k", T.LongType()),
-        T.StructField("lo", T.DoubleType()),
-        T.StructField("hi", T.DoubleType()),
-    ])
-    target_df = spark.createDataFrame(targets, target_schema)
-
-    below_entries = []
-    for i, c, _, lo, _ in targets:
-        v = present(df, c).cast("double")
-        below = F.count_if(v < F.lit(lo)) if lo is not None else F.lit(0).cast("bigint")
-        below_entries.append(F.struct(F.lit(i).alias("target"), below.alias("below")))
-    below_rows = df.agg(F.array(*below_entries).alias("b")).select(F.inline("b"))
 
-    long_df = (df.select(*[present(df, c).cast("double").alias(c) for c in columns])
-               .unpivot([], columns, "column_name", "value")
-               .where(F.col("value").isNotNull()))
-    # The bracket table is bounded by columns x ranks, so broadcasting it is safe.
-    inside = long_df.join(
-        F.broadcast(target_df),
-        (long_df.column_name == target_df.column_name)
-        & (target_df.lo.isNull() | (long_df.value >= target_df.lo))
-        & (target_df.hi.isNull() | (long_df.value <= target_df.hi)))
-    # In-bracket rows are few, so they are hashed by bracket once and the
-    # per-value count, the running count and the pick share that partitioning.
-    counted = (inside.select("target", "k", "value").repartition("target")
-               .groupBy("target", "k", "value").agg(F.count("*").alias("cnt")))
-    w = (Window.partitionBy("target").orderBy("value")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (counted.join(F.broadcast(below_rows), "target")
-              .withColumn("reach", F.col("below") + F.sum("cnt").over(w)))
-    picked = (ranked.groupBy("target")
-              .agg(F.min(F.when(F.col("reach") >= F.col("k"), F.col("value"))).alias("value"),
-                   F.max("reach").alias("reach"),
-                   F.max("below").alias("below"))
-              .collect())
-    found = {r["target"]: (r["value"], r["reach"], r["below"]) for r in picked}
-    out = {}
-    for i, c, k, _, _ in targets:
-        value, reach, below = found.get(i, (None, None, None))
-        ok = value is not None and below is not None and below < k and reach >= k
-        out[(c, k)] = (value, ok)
-    return out
-
-
-def _select_small_brackets(spark: SparkSession, df: DataFrame,
-                           brackets: dict[tuple[str, int], tuple[float | None, float | None]]
-                           ) -> dict[tuple[str, int], tuple[float | None, bool]]:
-    """The same search when all brackets together hold few values.
-
-    One global aggregate returns, per bracket, the count below it and the
-    values inside it; the running count is walked on the driver.  Only used
-    when the brackets' total size is bounded (see ``values_at_ranks``).
-    """
-    if not brackets:
-        return {}
-    targets = [(i, c, k, lo, hi) for i, ((c, k), (lo, hi)) in enumerate(brackets.items())]
-    aggs = []
-    for i, c, _, lo, hi in targets:
-        v = present_sql(df, c)
-        inside = [f"{v} IS NOT NULL"]
-        if lo is not None:
-            inside.append(f"{v} >= {double_sql(lo)}")
-        if hi is not None:
-            inside.append(f"{v} <= {double_sql(hi)}")
-        below = f"count_if({v} < {double_sql(lo)})" if lo is not None else "0"
-        aggs += [f"{below} AS b{i}",
-                 f"collect_list(CASE WHEN {' AND '.join(inside)} THEN {v} END) AS v{i}"]
-    row = df.selectExpr(*aggs).first()
-    out = {}
-    for i, c, k, _, _ in targets:
-        reach = int(row[f"b{i}"])
-        value = None
-        if reach < k:
-            for v in sorted(row[f"v{i}"]):
-                reach += 1
-                if reach >= k:
-                    value = v
-                    break
-        out[(c, k)] = (value, value is not None)
-    return out
-
-
-# Brackets holding at most this many values in total are searched on the driver.
-SMALL_BRACKETS = 200_000
-# A bracket expected to hold more values than this is narrowed before the search.
-MAX_BRACKET_ROWS = 2_000_000
-
-
-def _bracket_rows(n: int, accuracy: int) -> float:
-    """Values a bracket from a sketch over n values holds, at most (both sides)."""
-    return 6.0 * n / accuracy + 2
-
-
-def _narrow(df: DataFrame, brackets: dict[tuple[str, int], tuple[float | None, float | None]],
-            sizes: dict[tuple[str, int], float], accuracy: int
-            ) -> tuple[dict, dict]:
-    """Narrow wide brackets by sketching only the values inside them.
-
-    One pass counts, per bracket, the values below and inside it; a second
-    sketches the values inside at the rank's relative position.  Each round
-    shrinks a bracket by a factor of about accuracy / 6.
-    """
-    wide = [key for key, size in sizes.items() if size > MAX_BRACKET_ROWS]
-    if not wide:
-        return brackets, sizes
-    def inside(c, lo, hi):
-        v = present(df, c).cast("double")
-        cond = v.isNotNull()
-        if lo is not None:
-            cond = cond & (v >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (v <= F.lit(hi))
-        return v, cond
-    aggs = []
-    for i, (c, k) in enumerate(wide):
-        lo, hi = brackets[(c, k)]
-        v, cond = inside(c, lo, hi)
-        below = F.count_if(v < F.lit(lo)) if lo is not None else F.lit(0)
-        aggs += [below.alias(f"b{i}"), F.count_if(cond).alias(f"n{i}")]
-    row = df.agg(*aggs).first()
-    eps = 3.0 / accuracy
-    sketches, plan = [], []
-    for i, (c, k) in enumerate(wide):
-        lo, hi = brackets[(c, k)]
-        below, n_in = int(row[f"b{i}"]), int(row[f"n{i}"])
-        if n_in == 0 or not below < k <= below + n_in:
-            continue
-        rel = (k - below) / n_in
-        v, cond = inside(c, lo, hi)
-        pcts = [min(1.0, max(0.0, rel - eps)), min(1.0, max(0.0, rel + eps))]
-        sketches.append(F.percentile_approx(F.when(cond, v), pcts, accuracy).alias(f"s{i}"))
-        plan.append((i, c, k, lo, hi, rel, n_in))
-    if not sketches:
-        return brackets, {key: 0.0 for key in sizes}
-    srow = df.agg(*sketches).first()
-    brackets, sizes = dict(brackets), dict(sizes)
-    for i, c, k, lo, hi, rel, n_in in plan:
-        new_lo, new_hi = srow[f"s{i}"]
-        brackets[(c, k)] = (lo if rel - eps <= 0 else new_lo, hi if rel + eps >= 1 else new_hi)
-        sizes[(c, k)] = _bracket_rows(n_in, accuracy)
-    return brackets, sizes
+def _proposals(df: DataFrame, searches: list[_Search], accuracy: int) -> list[list[float]]:
+    """For each search, values near its rank among those still in question."""
+    sketches = []
+    for i, s in enumerate(searches):
+        value = present_sql(df, s.column)
+        limits = ([f"{value} > {double_sql(s.low)}"] if s.low is not None else []) + (
+            [f"{value} < {double_sql(s.high)}"] if s.high is not None else [])
+        if limits:
+            value = f"CASE WHEN {' AND '.join(limits)} THEN {value} END"
+        at = (s.rank - s.below) / s.inside
+        shares = ", ".join(double_sql(min(1.0, max(0.0, at + off / accuracy))) for off in (-3, 0, 3))
+        sketches.append(f"percentile_approx({value}, array({shares}), {int(accuracy)}) AS s{i}")
+    return [sorted(set(found)) for found in df.selectExpr(*sketches).first()]
 
 
 def values_at_ranks(df: DataFrame, wanted: dict[str, Iterable[int]],
                     counts: dict[str, int] | None = None,
                     accuracy: int = DEFAULT_ACCURACY) -> dict[tuple[str, int], float]:
     """Exact value at each 1-based rank of the present values of each column."""
-    spark = df.sparkSession
-    wanted = {c: sorted(set(int(k) for k in ks)) for c, ks in wanted.items()}
     if counts is None:
         counts = present_counts(df, list(wanted))
-    wanted = {c: [k for k in ks if 1 <= k <= counts[c]] for c, ks in wanted.items()}
-    wanted = {c: ks for c, ks in wanted.items() if ks}
-    brackets = _brackets(df, wanted, counts, accuracy)
-    sizes = {(c, k): _bracket_rows(counts[c], accuracy) for c, k in brackets}
-    for _ in range(4):
-        if all(size <= MAX_BRACKET_ROWS for size in sizes.values()):
-            break
-        brackets, sizes = _narrow(df, brackets, sizes, accuracy)
-    bound = sum(sizes.values())
-    select = _select_small_brackets if bound <= SMALL_BRACKETS else _select_in_brackets
-    result = select(spark, df, brackets)
-    missed = {key: (None, None) for key, (_, ok) in result.items() if not ok}
-    if missed:
-        result.update(_select_in_brackets(spark, df, missed))
-    return {key: value for key, (value, _) in result.items()}
+    searches = [_Search(c, rank, None, None, 0, counts[c])
+                for c, ranks in wanted.items() for rank in sorted(set(map(int, ranks)))
+                if 1 <= rank <= counts[c]]
+    found = {}
+    while searches:
+        proposals = _proposals(df, searches, accuracy)
+        asked = sorted({(s.column, value) for s, values in zip(searches, proposals) for value in values})
+        tallies = []
+        for i, (column, value) in enumerate(asked):
+            present_value = present_sql(df, column)
+            tallies += [f"count_if({present_value} < {double_sql(value)}) AS l{i}",
+                        f"count_if({present_value} <= {double_sql(value)}) AS u{i}"]
+        row = df.selectExpr(*tallies).first()
+        tally = {key: (row[f"l{i}"], row[f"u{i}"]) for i, key in enumerate(asked)}
+        open_searches = []
+        for s, values in zip(searches, proposals):
+            low, high, below, up_to = s.low, s.high, s.below, s.below + s.inside
+            for value in values:
+                less, at_most = tally[(s.column, value)]
+                if less < s.rank <= at_most:
+                    found[(s.column, s.rank)] = value
+                    break
+                if at_most < s.rank:
+                    low, below = value, at_most
+                elif less < up_to:
+                    high, up_to = value, less
+            else:
+                open_searches.append(_Search(s.column, s.rank, low, high, below, up_to - below))
+        searches = open_searches
+    return found
 
 
 def interpolated_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],

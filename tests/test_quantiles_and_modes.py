@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import clean
 from tessera.operators.aggregate import column_modes
-from tessera.operators import quantiles
 from tessera.operators.quantiles import (interpolated_quantiles, lower_medians,
                                          values_at_ranks)
 
@@ -43,21 +43,34 @@ def test_empty_column_gives_null_quantiles(spark):
     assert interpolated_quantiles(df, ["x"], [0.25])["x"] == (0, [None])
 
 
-@pytest.mark.parametrize("max_rows", [1, 2_000_000])
-@pytest.mark.parametrize("small_limit", [0, 200_000])
 @pytest.mark.parametrize("accuracy", [10, 1_000, 200_000])
-def test_exact_ranks_match_numpy_whatever_the_sketch_accuracy(spark, accuracy, small_limit,
-                                                               max_rows, monkeypatch):
-    monkeypatch.setattr(quantiles, "SMALL_BRACKETS", small_limit)
-    monkeypatch.setattr(quantiles, "MAX_BRACKET_ROWS", max_rows)
-    rng = np.random.default_rng(7)
-    values = np.concatenate([rng.lognormal(size=3000), np.full(500, 2.5), rng.integers(0, 5, 400)])
-    df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(7)
-    ranks = [1, 17, 900, 1950, 2000, 3899, 3900]
+def test_exact_ranks_match_numpy_whatever_the_sketch_accuracy(spark, accuracy):
+    rng = np.random.default_rng(5)
+    values = np.concatenate([np.round(np.exp(rng.normal(size=6000) * 20), 3), rng.normal(size=6000)])
+    df = spark.createDataFrame(pd.DataFrame({"x": values}))
+    ranks = [1, 2, 17, 3000, 6001, 11_999, 12_000]
     got = values_at_ranks(df, {"x": ranks}, accuracy=accuracy)
-    ordered = np.sort(values)
-    for k in ranks:
-        assert got[("x", k)] == ordered[k - 1]
+    assert got == {("x", k): np.sort(values)[k - 1] for k in ranks}
+
+
+def test_a_column_of_mostly_one_value_is_searched_without_moving_rows(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    values = np.where(rng.random(20_000) < 0.9, 0.0, rng.normal(size=20_000))
+    df = spark.createDataFrame(pd.DataFrame({"x": values})).repartition(5).persist()
+    rows_out = []
+    select = type(df).selectExpr
+
+    def watched(frame, *exprs):
+        result = select(frame, *exprs)
+        rows_out.append(result._jdf.queryExecution().optimizedPlan().toString())
+        return result
+
+    monkeypatch.setattr(type(df), "selectExpr", watched)
+    got = values_at_ranks(df, {"x": [500, 10_000, 19_500]}, accuracy=100)
+    assert got == {("x", k): np.sort(values)[k - 1] for k in (500, 10_000, 19_500)}
+    # Every step is one aggregate over the table: no join, no list of values.
+    assert rows_out and all(plan.startswith("Aggregate") and "collect" not in plan and "Join" not in plan
+                            for plan in rows_out)
 
 
 def test_quantiles_do_not_depend_on_partitioning(spark):
