@@ -20,25 +20,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_TREES = 30
 DEFAULT_DEPTH = 5
+# Split candidates of a numeric feature; text features get one for each of their values.
+LEAST_BINS = 32
 
 
-def _feature_stages(numeric: Sequence[str], text: Sequence[str]) -> tuple[list, list[str]]:
+def _fit(stages: list, forest, train: DataFrame) -> PipelineModel:
+    """Fit the feature stages, then a forest with room for every value of every text feature."""
+    features = Pipeline(stages=stages).fit(train)
+    values = [len(s.labels) + 1 for s in features.stages if isinstance(s, StringIndexerModel)]
+    forest = forest.setMaxBins(max([LEAST_BINS, *values]))
+    return PipelineModel(stages=[*features.stages, forest.fit(features.transform(train))])
+
+
+def _feature_stages(numeric: Sequence[str], text: Sequence[str]) -> list:
     stages, inputs = [], list(numeric)
     for c in text:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep"))
         inputs.append(f"{c}__idx")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
-    return stages, inputs
+    return stages
 
 
 def fit_regression_forest(train: DataFrame, label: str, numeric: Sequence[str],
                           text: Sequence[str] = (), seed: int = 123,
                           trees: int = DEFAULT_TREES, depth: int = DEFAULT_DEPTH
                           ) -> PipelineModel:
-    stages, _ = _feature_stages(numeric, text)
+    stages = _feature_stages(numeric, text)
     forest = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees,
                                    maxDepth=depth, seed=seed, predictionCol="prediction")
-    return Pipeline(stages=stages + [forest]).fit(train)
+    return _fit(stages, forest, train)
 
 
 def fit_classification_forest(train: DataFrame, label: str, numeric: Sequence[str],
@@ -46,13 +56,12 @@ def fit_classification_forest(train: DataFrame, label: str, numeric: Sequence[st
                               trees: int = DEFAULT_TREES, depth: int = DEFAULT_DEPTH
                               ) -> PipelineModel:
     """A forest for a label of any type; ``predicted_label`` holds the label's text."""
-    stages, _ = _feature_stages(numeric, text)
+    stages = _feature_stages(numeric, text)
     indexer = StringIndexer(inputCol=label, outputCol="label__idx", stringOrderType="alphabetAsc")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label__idx",
                                     numTrees=trees, maxDepth=depth, seed=seed,
                                     predictionCol="prediction_idx")
-    stages = stages + [indexer, forest]
-    model = Pipeline(stages=stages).fit(train)
+    model = _fit([*stages, indexer], forest, train)
     labels = model.stages[-2].labels
     back = IndexToString(inputCol="prediction_idx", outputCol="predicted_label", labels=labels)
     return PipelineModel(stages=model.stages + [back])

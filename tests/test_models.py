@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import linear
+from tessera.operators import forest, linear
 from tessera.plans import housing, screening
 from tessera.sources.tables import HOUSING_PREDICTORS
 
@@ -240,3 +240,11 @@ def test_screening_glm_evaluation_matches_numpy(spark, folder):
     assert math.isclose(got.mse, (r ** 2).mean(), rel_tol=1e-7)
     assert math.isclose(got.mae, np.abs(r).mean(), rel_tol=1e-7)
     assert math.isclose(got.r2, 1 - (r ** 2).sum() / ((y - y.mean()) ** 2).sum(), rel_tol=1e-7)
+
+
+def test_forests_take_text_features_of_many_values(spark):
+    rows = [(float(i % 7), f"value {i % 300}", "Yes" if i % 300 < 150 else "No") for i in range(3000)]
+    df = spark.createDataFrame(rows, "x double, kind string, label string")
+    model = forest.fit_classification_forest(df, "label", ["x"], ["kind"], trees=3)
+    right = model.transform(df).where("predicted_label = label").count()
+    assert right > 0.95 * len(rows)
