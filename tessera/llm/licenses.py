@@ -88,7 +88,8 @@ class LicenseScanner:
         found, at = [], 0
         while cue := CUE.search(text, at):
             # The block starts with the line, or the sentence, of its cue.
-            start = max(at, *(text.rfind(stop, at, cue.start()) + len(stop) for stop in ("\n", ". ")))
+            stops = [text.rfind(stop, at, cue.start()) for stop in ("\n", ". ")]
+            start = max([at, *(stop + 1 for stop in stops if stop >= 0)])
             match = self._best(text, start, cue.end())
             if match:
                 found.append(match)

@@ -115,7 +115,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     rows = rows.where(F.size("vector") == (size or 0))
     asked = usable(queries, id_column, vector_column).where(F.size("vector") == (size or 0))
     chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("vector").collect()
-    orders = PivotOrders(np.array([r["vector"] for r in chosen]).reshape(-1, size or 0), longest or 0.0)
+    orders = PivotOrders(np.array([r["vector"] for r in chosen]).reshape(len(chosen), size or 0), longest or 0.0)
 
     def tiles(tile_rows: int, as_queries: bool):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,7 +38,7 @@ STEM_LETTERS = (4, 6)
 # Stems that tell the labels apart best; each stands in this many labelled texts at least.
 MOST_STEMS = 4000
 LEAST_TEXTS = 3
-PENALTY = 0.0003
+PENALTY = 0.001
 ITERATIONS = 200
 # A text of a category counts as much as this many others while fitting.
 POSITIVE_WEIGHT = 4.0
@@ -80,10 +80,13 @@ class Linear(NamedTuple):
 
 def fit_linear(texts: Sparse, earlier: np.ndarray, labels: np.ndarray, features: int,
                penalty: float = PENALTY, iterations: int = ITERATIONS) -> Linear:
-    """Logistic regression with an absolute penalty, by accelerated proximal gradient steps."""
+    """Logistic regression with a penalty on the sum of weights, by accelerated proximal gradient steps.
+
+    The intercept is at most that of the category's share: a text without any
+    telling stems is no likelier to belong to it than others.
+    """
     dense = np.column_stack([earlier, np.ones(texts.size)])
     count = features + dense.shape[1]
-    penalties = np.append(np.full(features, penalty), np.zeros(dense.shape[1]))
 
     def margins(weights: np.ndarray) -> np.ndarray:
         return texts.sums(weights[:features]) + dense @ weights[features:]
@@ -96,12 +99,14 @@ def fit_linear(texts: Sparse, earlier: np.ndarray, labels: np.ndarray, features:
         probe = gradient(margins(probe / np.linalg.norm(probe)))
     importance = np.where(labels > 0, POSITIVE_WEIGHT, 1.0)
     step = 4 / (1.05 * POSITIVE_WEIGHT * np.linalg.norm(probe) + 1e-12)
+    share = (labels.sum() + 0.5) / (texts.size + 1)
+    usual, pace = np.log(share / (1 - share)), 1.0
     weights = ahead = np.zeros(count)
-    pace = 1.0
     for _ in range(iterations):
         errors = 1 / (1 + np.exp(-np.clip(margins(ahead), -40, 40))) - labels
         moved = ahead - step * gradient(errors * importance)
-        moved = np.sign(moved) * np.maximum(np.abs(moved) - step * penalties, 0)
+        moved[:features] = np.sign(moved[:features]) * np.maximum(np.abs(moved[:features]) - step * penalty, 0)
+        moved[-1] = min(moved[-1], usual)
         next_pace = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
         ahead, weights, pace = moved + (pace - 1) / next_pace * (moved - weights), moved, next_pace
     return Linear(weights[:features], weights[features:-1], float(weights[-1]))
