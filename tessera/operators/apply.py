@@ -8,6 +8,8 @@ the needed columns first, because nothing is pruned or pushed through them.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -51,14 +53,28 @@ def partition_reduce(df: DataFrame, partial: FrameFn, schema: T.StructType | str
     return partials.groupBy(*keys).agg(*aggs)
 
 
-def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable, schema: T.StructType | str,
-               ) -> DataFrame:
-    """Apply ``fn(key, frame) -> frame`` to every group of rows sharing ``keys``.
+def map_groups(df: DataFrame, keys: Sequence[str],
+               fn: Callable[[tuple, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+               schema: T.StructType | str, order: Sequence[str] = ()) -> DataFrame:
+    """Apply ``fn(key, frames) -> frames`` to every group of rows sharing ``keys``.
 
-    Each group is shuffled to one Python worker and held there as one frame.
-    For reductions over many or very large groups, use ``reduce_groups``.
+    A group's rows come in the given order, as an iterator of frames, so a
+    function that works through them holds one batch at a time, however large
+    the group.  Missing key values form a group, with None in ``key``.
     """
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    keys = list(keys)
+
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+        for batch in batches:
+            for key, frame in batch.groupby(keys, dropna=False, sort=False):
+                yield tuple(None if pd.isna(k) else k for k in key), frame
+
+    def per_group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Rows are sorted by key, so the pieces of a group follow each other.
+        for key, group in groupby(pieces(batches), key=itemgetter(0)):
+            yield from fn(key, map(itemgetter(1), group))
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(per_group, schema)
 
 
 def reduce_groups(df: DataFrame, keys: Sequence[str], reducer: FrameFn,

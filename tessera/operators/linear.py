@@ -227,6 +227,38 @@ def fit(df: DataFrame, terms: Sequence[Term], label: str, rcond: float = 1e-10)
                      x_mean=means[:k], y_mean=float(means[k]), sscp_pinv=pinv, sst=sst)
 
 
+def backward_selection(moments: dict, names: Sequence[str]
+                       ) -> list[tuple[int, str | None, list[str], float | None, float | None]]:
+    """Steps ``(step, removed, kept, aic, r2)`` of dropping predictors while the AIC falls.
+
+    ``moments`` are those of the named terms and the label; ties go to the
+    first name.
+    """
+    n, cov = moments["n"], moments["cov"] * max(moments["n"] - 1, 0)
+    total = float(cov[-1, -1])
+    scale = np.sqrt(np.where(np.diag(cov) > 0, np.diag(cov), 1.0))
+    scaled = cov / np.outer(scale, scale)
+
+    def measured(kept: list[int]) -> tuple[float | None, float | None]:
+        explained = scaled[-1, kept] @ np.linalg.pinv(scaled[np.ix_(kept, kept)], 1e-10) @ scaled[kept, -1]
+        rest = total * max(1 - float(explained), 0.0)
+        aic = n * (math.log(2 * math.pi * rest / n) + 1) + 2 * (len(kept) + 2) if n and rest > 0 else None
+        return aic, 1 - rest / total if total else None
+
+    kept = list(range(len(names)))
+    aic, r2 = measured(kept)
+    steps = [(0, None, list(names), aic, r2)]
+    while kept and aic is not None:
+        choices = [(measured([i for i in kept if i != gone]), gone) for gone in kept]
+        (best, best_r2), gone = min(choices, key=lambda c: (math.inf if c[0][0] is None else c[0][0], names[c[1]]))
+        if best is None or best >= aic:
+            break
+        kept.remove(gone)
+        aic = best
+        steps.append((len(steps), names[gone], [names[i] for i in kept], best, best_r2))
+    return steps
+
+
 def residual_sum_of_squares(df: DataFrame, model: LinearFit) -> float:
     """RSS from a pass over the rows (exact residuals, no cancellation)."""
     res = F.col(model.label).cast("double") - model.prediction()

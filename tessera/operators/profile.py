@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tessera.functions.missing import missing_sql, present, present_sql, quoted, string_sql
+from tessera.functions.missing import is_floating, missing_sql, present, present_sql, quoted, string_sql
 from tessera.operators.aggregate import named_struct_sql, unpivot_aggregate_sql
 
 
@@ -23,25 +24,35 @@ def table_shape(df: DataFrame, table_name: str) -> DataFrame:
                   F.lit(len(df.columns)).cast("int").alias("n_columns"))
 
 
+def _as_text(field: T.StructField) -> Column:
+    """A column's values as text, equal only for equal values."""
+    value = F.col(quoted(field.name))
+    if is_floating(field.dataType):
+        value = value + F.lit(0.0)  # minus zero equals zero
+    elif isinstance(field.dataType, T.TimestampType):
+        value = F.unix_micros(value)
+    return value.cast("string")
+
+
 def column_profiles(df: DataFrame, table_name: str) -> DataFrame:
     """Position, type, non-NULL count and distinct count of every column.
 
-    NaN counts as a value, and all NaN values count as one distinct value
-    (Spark normalises NaN when grouping).  The distinct counts of all columns
-    share one aggregation, which Spark rewrites into a single expand and a
-    two-level aggregation.
+    NaN counts as a value, and all NaN values count as one distinct value.
+    Every value becomes a row of its own with its column's position, and equal
+    ones are counted where they lie before anything is shuffled.
     """
-    entries = []
-    for pos, field in enumerate(df.schema.fields, start=1):
-        c = quoted(field.name)
-        entries.append(named_struct_sql([
-            ("table_name", string_sql(table_name)),
-            ("column_name", string_sql(field.name)),
-            ("position", f"CAST({pos} AS INT)"),
-            ("data_type", string_sql(field.dataType.simpleString())),
-            ("non_null", f"count({c})"),
-            ("distinct_values", f"count(DISTINCT {c})")]))
-    return unpivot_aggregate_sql(df, entries)
+    fields = list(enumerate(df.schema.fields, start=1))
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("position"), _as_text(f).alias("value")) for i, f in fields])))
+    counts = (values.where("value is not null").groupBy("position", "value").agg(F.count("*").alias("n"))
+              .groupBy("position").agg(F.sum("n").alias("non_null"), F.count("*").alias("distinct_values")))
+    columns = df.sparkSession.createDataFrame(
+        [(table_name, f.name, i, f.dataType.simpleString()) for i, f in fields],
+        "table_name string, column_name string, position int, data_type string")
+    return columns.join(counts, "position", "left").select(
+        "table_name", "column_name", "position", "data_type",
+        F.coalesce("non_null", F.lit(0)).alias("non_null"),
+        F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"))
 
 
 def missing_counts(df: DataFrame, table_name: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-MODULES = ("auction", "housing", "screening", "flowers", "dates", "categories", "tables",
+MODULES = ("auction", "bidding", "housing", "screening", "flowers", "dates", "categories", "tables",
            "ingest")
 
 

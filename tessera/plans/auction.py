@@ -437,7 +437,7 @@ def bidder_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("bid_id", "auctionid", "bid", "bidderrate", "bid_ts",
                     case_key(F.col("bidder")).alias("bidder_key"))
             .where(F.col("bidder_key").isNotNull() & (F.col("bidder_key") != ""))
-            .dropDuplicates(["bid_id"]))
+            .distinct())
     rated = F.when(F.col("bidderrate").isNotNull(),
                    F.struct("bid_ts", "bid_id", "bidderrate"))
     return bids.groupBy("bidder_key").agg(
@@ -468,7 +468,7 @@ def late_bid_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lag = F.unix_micros("ingested_at") - F.unix_micros("bid_ts")
     bids = (bid_log(spark, tables_dir)
             .select("bid_id", utc_date(F.col("bid_ts")).alias("bid_date"), lag.alias("lag"))
-            .dropDuplicates(["bid_id"]))
+            .distinct())
     return bids.groupBy("bid_date").agg(
         F.count("*").alias("bids"),
         F.count_if(F.col("lag") > 3600 * _US).alias("late_1h"),

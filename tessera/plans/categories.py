@@ -61,3 +61,42 @@ WITH t AS (
 SELECT tag, count(*) AS occurrences, count(DISTINCT list_id) AS lists
 FROM t WHERE tag <> '' GROUP BY tag
 """
+
+
+def category_pair_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags that at least 1% of the lists hold together: support, confidence and lift of each rule.
+
+    Only tags that 1% of the lists hold can form such a pair.  They are few (at
+    most a hundred times the mean number of tags in a list), so each list is
+    cut down to them before its pairs are formed.
+    """
+    tags = (category_lists(spark, tables_dir)
+            .select("list_id", F.explode(split_parts(F.col("categories"))).alias("raw"))
+            .select("list_id", case_key(F.col("raw")).alias("tag")).where(F.col("tag") != "").distinct())
+    n = tags.select("list_id").distinct().count()
+    common = (tags.groupBy("tag").agg(F.count("*").alias("lists")).where(F.col("lists") * 100 >= n))
+    held = (tags.join(F.broadcast(common), "tag").groupBy("list_id")
+            .agg(F.collect_list(F.struct("tag", "lists")).alias("tags")))
+    pairs = (held.select("tags", F.explode("tags").alias("a")).select("a", F.explode("tags").alias("b"))
+             .where("a.tag <> b.tag").groupBy("a", "b").agg(F.count("*").alias("both"))
+             .where(F.col("both") * 100 >= n))
+    confidence = F.col("both") / F.col("a.lists")
+    return pairs.select(
+        F.col("a.tag").alias("antecedent"), F.col("b.tag").alias("consequent"), F.col("both").alias("lists"),
+        (F.col("both") / F.lit(n)).alias("support"), confidence.alias("confidence"),
+        (confidence / (F.col("b.lists") / F.lit(n))).alias("lift"))
+
+
+CATEGORY_PAIR_RULES_SQL = r"""
+WITH t AS (
+  SELECT DISTINCT list_id, lower(regexp_replace(raw, '^\s+|\s+$', '', 'g')) AS tag
+  FROM (SELECT list_id, unnest(string_split(categories, ',')) AS raw FROM category_lists)),
+k AS (SELECT * FROM t WHERE tag <> ''),
+n AS (SELECT count(DISTINCT list_id) AS n FROM k),
+c AS (SELECT tag, count(*) AS lists FROM k GROUP BY tag),
+p AS (SELECT a.tag AS antecedent, b.tag AS consequent, count(*) AS lists
+      FROM k a JOIN k b ON a.list_id = b.list_id AND a.tag <> b.tag GROUP BY ALL)
+SELECT antecedent, consequent, p.lists, p.lists / n AS support, p.lists / x.lists AS confidence,
+       (p.lists / x.lists) / (y.lists / n) AS lift
+FROM p JOIN c x ON x.tag = antecedent JOIN c y ON y.tag = consequent, n WHERE p.lists * 100 >= n
+"""

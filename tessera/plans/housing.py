@@ -181,7 +181,7 @@ def chas_left_join_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 CHAS_LEFT_JOIN_AGGREGATES_SQL = """
 SELECT chas, sum(crim) AS crim_sum, CASE WHEN chas IS NOT NULL THEN avg(zn) END AS zn_avg
-FROM housing_tracts GROUP BY ALL
+FROM housing_tracts GROUP BY chas
 """
 
 
@@ -202,6 +202,19 @@ def housing_outliers_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outlier_treated(spark, tables_dir)
 
 
+def housing_drop_missing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outlier-treated tracts that each way of dropping incomplete rows keeps.
+
+    ``any`` drops rows with any missing value, ``all`` rows without a value,
+    ``two`` rows with fewer than two values; tract_id does not count.
+    """
+    treated = outlier_treated(spark, tables_dir)
+    columns = [c for c in treated.columns if c != "tract_id"]
+    values = sum((F.when(is_missing(treated, c), 0).otherwise(1) for c in columns), F.lit(0))
+    rules = F.array(F.when(values == len(columns), "any"), F.when(values >= 1, "all"), F.when(values >= 2, "two"))
+    return treated.select(F.explode(F.array_compact(rules)).alias("rule"), *treated.columns)
+
+
 def housing_outlier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per numeric column: quartiles, fences, values missing before and values the rule blanks."""
     tracts = housing(spark, tables_dir)
@@ -480,6 +493,19 @@ def housing_cooks_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("cooks_distance", F.try_divide(cooks, (1 - h) * (1 - h)))
 
 
+def housing_backward_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop predictors of the medv model one at a time as long as the AIC falls.
+
+    One pass gives the covariances of all predictors and medv; every smaller
+    model follows from them.
+    """
+    rows = complete_numeric_rows(spark, tables_dir)
+    names = sorted(HOUSING_PREDICTORS)
+    moments = linear.moments(rows, linear.numeric_terms(names), "medv")
+    steps = linear.backward_selection(moments, names)
+    return spark.createDataFrame(steps, "step int, removed string, kept array<string>, aic double, r2 double")
+
+
 def housing_glm_mape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares on complete rows with var indicators; MAPE on the same rows."""
     tracts = housing(spark, tables_dir)

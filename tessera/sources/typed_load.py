@@ -43,7 +43,7 @@ def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantine = tagged.where(F.col("reason").isNotNull())
     valid = (tagged.where(F.col("reason").isNull()).drop("reason")
              .withColumn("bidder", strip_ws(F.col("bidder")))
-             .dropDuplicates(["bid_id"])
+             .distinct()  # copies are exact
              .withColumn("bid_date", utc_date(F.col("bid_ts"))))
     return valid, quarantine
 

@@ -248,3 +248,31 @@ def test_forests_take_text_features_of_many_values(spark):
     model = forest.fit_classification_forest(df, "label", ["x"], ["kind"], trees=3)
     right = model.transform(df).where("predicted_label = label").count()
     assert right > 0.95 * len(rows)
+
+
+def test_backward_selection_follows_the_lowest_aic(spark, odd):
+    rows = housing.complete_numeric_rows(spark, odd).toPandas()
+    y, n = rows["medv"].to_numpy(float), len(rows)
+
+    def aic(names: list[str]) -> float:
+        x = np.column_stack([np.ones(n), *(rows[c].to_numpy(float) for c in names)])
+        rest = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
+        return n * (math.log(2 * math.pi * (rest @ rest) / n) + 1) + 2 * (len(names) + 2)
+
+    kept, want = sorted(HOUSING_PREDICTORS), []
+    while True:
+        want.append((list(kept), aic(kept)))
+        best, gone = min((aic([c for c in kept if c != name]), name) for name in kept)
+        if best >= want[-1][1]:
+            break
+        kept.remove(gone)
+    steps = housing.housing_backward_selection(spark, odd).orderBy("step").collect()
+    assert [s.kept for s in steps] == [names for names, _ in want]
+    assert [s.aic for s in steps] == pytest.approx([value for _, value in want], rel=1e-9)
+
+
+def test_rows_kept_match_the_missing_value_report(spark, odd):
+    kept = {r["rule"]: r["count"] for r in
+            housing.housing_drop_missing_rows(spark, odd).groupBy("rule").count().collect()}
+    report = housing.housing_missing_value_report(spark, odd).first()
+    assert kept == {"any": report.rows_complete, "all": report.rows_not_all_missing, "two": report.rows_two_present}
