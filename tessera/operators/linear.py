@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -29,59 +29,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.distributions import student_t_two_sided
+from tessera.session import new_work_dir
 
 INTERCEPT = "(Intercept)"
-MAX_LEVELS = 1000
 
 
 @dataclass(frozen=True)
 class Term:
-    """A predictor: a numeric column, or an indicator of one text value."""
+    """A predictor: a numeric column."""
 
     name: str
     column: str
-    level: str | None = None
 
     def expr(self) -> Column:
-        if self.level is None:
-            return F.col(self.column).cast("double")
-        return F.when(F.col(self.column) == F.lit(self.level), 1.0).otherwise(0.0)
+        return F.col(self.column).cast("double")
 
 
 def numeric_terms(columns: Sequence[str]) -> list[Term]:
     return [Term(c, c) for c in columns]
 
 
-def indicator_terms(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list[Term]:
-    """One indicator per distinct non-NULL value of a text column, as stored.
-
-    The distinct values are a small summary (one per level); a column with
-    more than ``max_levels`` values is refused rather than truncated.
-    """
-    levels = [r[0] for r in df.select(column).where(F.col(column).isNotNull())
-              .distinct().limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} distinct values")
-    return [Term(f"{column}_{lv}", column, lv) for lv in sorted(levels)]
-
-
-def formula_terms(df: DataFrame, label: str, exclude: Sequence[str] = ()) -> list[Term]:
-    """Terms of ``label ~ .``: every other column in schema order.
-
-    Numeric columns enter as they are; a text column enters as indicators of
-    each of its values except the smallest, which is the reference level.
-    """
-    terms: list[Term] = []
-    for f in df.schema.fields:
-        if f.name == label or f.name in exclude:
-            continue
-        if isinstance(f.dataType, T.NumericType):
-            terms.append(Term(f.name, f.name))
-        elif isinstance(f.dataType, T.StringType):
-            terms.extend(indicator_terms(df, f.name)[1:])
-    return terms
-
-
 @dataclass
 class LinearFit:
     """A fitted least-squares model and the summaries it was fitted from."""
@@ -138,7 +105,7 @@ class LinearFit:
         return {
             "label": self.label,
             "intercept": self.intercept,
-            "terms": [{"name": t.name, "column": t.column, "level": t.level,
+            "terms": [{"name": t.name, "column": t.column,
                        "coefficient": float(b)}
                       for t, b in zip(self.terms, self.coefficients)],
             "n": self.n,
@@ -158,7 +125,7 @@ class LinearFit:
     @staticmethod
     def load(spark: SparkSession, path: str) -> "LinearFit":
         spec = json.loads(spark.read.text(path).first()[0])
-        terms = [Term(t["name"], t["column"], t["level"]) for t in spec["terms"]]
+        terms = [Term(t["name"], t["column"]) for t in spec["terms"]]
         coefs = np.array([t["coefficient"] for t in spec["terms"]], dtype=float)
         pinv = spec.get("sscp_pinv")
         return LinearFit(spec["label"], terms, spec["intercept"], coefs, spec["n"],
@@ -227,6 +194,52 @@ def fit(df: DataFrame, terms: Sequence[Term], label: str, rcond: float = 1e-10)
                      x_mean=means[:k], y_mean=float(means[k]), sscp_pinv=pinv, sst=sst)
 
 
+@dataclass(frozen=True)
+class LevelFit:
+    """A least-squares model with an intercept for each value of a text column.
+
+    ``intercepts`` is a table of ``(<text column>, intercept)``, so the column
+    may have any number of values.
+    """
+
+    slopes: LinearFit
+    text: str
+    intercepts: DataFrame
+
+    def transform(self, df: DataFrame, name: str = "prediction") -> DataFrame:
+        """Rows with their prediction; those whose text value was not seen in fitting are left out."""
+        scored = df.join(self.intercepts.withColumnRenamed("intercept", "_intercept"), self.text)
+        return scored.withColumn(name, F.col("_intercept") + self.slopes.prediction()).drop("_intercept")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.slopes.save(spark, f"{folder}/slopes")
+        self.intercepts.write.parquet(f"{folder}/intercepts")
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "LevelFit":
+        intercepts = spark.read.parquet(f"{folder}/intercepts")
+        return LevelFit(LinearFit.load(spark, f"{folder}/slopes"), intercepts.columns[0], intercepts)
+
+
+def fit_with_levels(df: DataFrame, terms: Sequence[Term], text: str, label: str) -> LevelFit:
+    """Least squares of ``label`` on ``terms`` and one indicator for each value of ``text``.
+
+    Taking each text value's means off its rows leaves the slopes as they
+    are, so only the numeric terms enter the system that is solved; the
+    intercepts follow from the means.  ``df`` must hold complete rows.
+    """
+    columns = [*(t.column for t in terms), label]
+    folder = new_work_dir(df.sparkSession, "level-means")
+    df.groupBy(text).agg(*[F.avg(F.col(c).cast("double")).alias(f"_mean_{c}") for c in columns]).write.parquet(folder)
+    means = df.sparkSession.read.parquet(folder)
+    centred = df.join(means, text).select(*[(F.col(c) - F.col(f"_mean_{c}")).alias(c) for c in columns])
+    slopes = fit(centred, terms, label)
+    slopes = replace(slopes, intercept=0.0)
+    intercept = F.col(f"_mean_{label}") - sum(
+        (F.lit(float(b)) * F.col(f"_mean_{t.column}") for t, b in zip(slopes.terms, slopes.coefficients)), F.lit(0.0))
+    return LevelFit(slopes, text, means.select(text, intercept.alias("intercept")))
+
+
 def backward_selection(moments: dict, names: Sequence[str]
                        ) -> list[tuple[int, str | None, list[str], float | None, float | None]]:
     """Steps ``(step, removed, kept, aic, r2)`` of dropping predictors while the AIC falls.

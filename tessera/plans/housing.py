@@ -13,6 +13,8 @@ in DuckDB SQL what a job returns, where SQL can.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -516,8 +518,7 @@ def housing_glm_mape(spark: SparkSession, tables_dir: str) -> DataFrame:
         ok = ~is_missing(tracts, c)
         cond = ok if cond is None else cond & ok
     rows = tracts.where(cond)
-    terms = linear.numeric_terms(HOUSING_PREDICTORS) + linear.indicator_terms(rows, "var")
-    model = linear.fit(rows, terms, "medv")
+    model = linear.fit_with_levels(rows, linear.numeric_terms(HOUSING_PREDICTORS), "var", "medv")
     scored = model.transform(rows)
     return mean_absolute_percentage_error(scored, "medv", "prediction")
 
@@ -556,21 +557,18 @@ def _fit_save_evaluate(spark: SparkSession, train: DataFrame, test: DataFrame) -
     numeric = list(HOUSING_PREDICTORS) + list(DERIVED)
     needed = numeric + ["medv", "var"]
     train = train.dropna(subset=needed)
-    terms = linear.numeric_terms(numeric) + linear.indicator_terms(train, "var")
-    levels = [t.level for t in terms if t.level is not None]
-    model = linear.fit(train, terms, "medv")
+    model = linear.fit_with_levels(train, linear.numeric_terms(numeric), "var", "medv")
     folder = new_work_dir(spark, "housing-glm-model")
     model.save(spark, folder)
-    reloaded = linear.LinearFit.load(spark, folder)
-    test = test.dropna(subset=needed).where(F.col("var").isin(levels))
+    reloaded = linear.LevelFit.load(spark, folder)
     # The check rides along with scoring: a row the reloaded model scores
     # differently fails the job, with no separate pass over the test rows.
-    prediction = reloaded.prediction()
-    checked = F.when(prediction.eqNullSafe(model.prediction()), prediction).otherwise(
+    scored = reloaded.transform(model.transform(test.dropna(subset=needed), "fitted"))
+    checked = F.when(F.col("prediction").eqNullSafe(F.col("fitted")), F.col("prediction")).otherwise(
         F.raise_error(F.lit("the reloaded model scores a test row differently")))
-    scored = test.select("medv", checked.alias("prediction"))
+    scored = scored.select("medv", checked.alias("prediction"))
     metrics = regression_metrics(scored, "medv", "prediction")
-    return metrics.select(F.lit(model.n).cast("bigint").alias("n_train"),
+    return metrics.select(F.lit(model.slopes.n).cast("bigint").alias("n_train"),
                           F.col("n").alias("n_test"), "mse", "mae", "r2")
 
 
@@ -663,14 +661,17 @@ def housing_formula_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label and feature vector of ``medv ~ .`` over the cleaned tracts.
 
     Every column but tract_id and the label is a feature: numeric columns as
-    they are, text columns as indicators of each value but the first, the
-    first value being the reference level.  The vector is an array of doubles
-    (term names in ``linear.formula_terms`` order).
+    they are, then a sparse indicator of each value of ``var`` but the first,
+    the reference, from the last value to the second.
     """
     cleaned = cleaned_tracts(spark, tables_dir)
-    terms = linear.formula_terms(cleaned, "medv", exclude=("tract_id",))
-    return cleaned.select("tract_id", F.col("medv").alias("label"),
-                          F.array(*[t.expr() for t in terms]).alias("features"))
+    numeric = [c for c in cleaned.columns if c not in ("tract_id", "medv", "var")]
+    design = Pipeline(stages=[
+        StringIndexer(inputCol="_text", outputCol="_value", stringOrderType="alphabetDesc"),
+        OneHotEncoder(inputCol="_value", outputCol="_indicators"),
+        VectorAssembler(inputCols=[*numeric, "_indicators"], outputCol="features")])
+    cleaned = cleaned.withColumn("_text", F.concat(F.lit("="), "var"))  # indicators need a name
+    return design.fit(cleaned).transform(cleaned).select("tract_id", F.col("medv").alias("label"), "features")
 
 
 def housing_pca(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,11 +106,51 @@ def test_saved_model_scores_identically(spark, sf001, tmp_path):
     assert a == b
 
 
-def test_glm_evaluation_and_mape(spark, sf001):
-    ev = housing.housing_glm_evaluation(spark, sf001).first()
-    assert ev.n_train > ev.n_test > 0 and ev.mse > 0 and 0 < ev.r2 <= 1
-    mape = housing.housing_glm_mape(spark, sf001).first()
-    assert mape.n_rows > 0 and mape.n_zero_actuals == 0 and 0 < mape.mape < 1
+def least_squares(train: pd.DataFrame, numeric: list[str], score: pd.DataFrame) -> np.ndarray:
+    """Predictions of medv by NumPy, with an indicator for each value of var in training."""
+    levels = sorted(train["var"].unique())
+
+    known = train[numeric].to_numpy(float)
+    spread = np.where(known.std(axis=0) > 0, known.std(axis=0), 1)
+
+    def design(rows: pd.DataFrame) -> np.ndarray:
+        scaled = (rows[numeric].to_numpy(float) - known.mean(axis=0)) / spread
+        return np.column_stack([scaled, *((rows["var"] == v).to_numpy(float) for v in levels)])
+
+    return design(score) @ np.linalg.lstsq(design(train), train["medv"].to_numpy(float), rcond=1e-10)[0]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_glm_evaluation_and_mape_match_numpy(spark, folder):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    cleaned = housing.cleaned_tracts(spark, tables_dir).toPandas()
+    in_training = cleaned["tract_id"].map(_keyed_uniform) < 0.7
+    train, test = cleaned[in_training], cleaned[~in_training]
+    test = test[test["var"].isin(train["var"])]
+    numeric = [c for c in cleaned.columns if c not in ("tract_id", "medv", "var")]
+    rest = test["medv"] - least_squares(train, numeric, test)
+    got = housing.housing_glm_evaluation(spark, tables_dir).first()
+    assert (got.n_train, got.n_test) == (len(train), len(test))
+    assert got.mse == pytest.approx((rest ** 2).mean(), rel=1e-6)
+    assert got.mae == pytest.approx(rest.abs().mean(), rel=1e-6)
+    assert got.r2 == pytest.approx(1 - (rest ** 2).sum() / ((test["medv"] - test["medv"].mean()) ** 2).sum(), rel=1e-6)
+
+    tracts = spark.read.parquet(os.path.join(tables_dir, "housing_tracts.parquet")).toPandas().dropna()
+    rest = tracts["medv"] - least_squares(tracts, list(HOUSING_PREDICTORS), tracts)
+    mape = housing.housing_glm_mape(spark, tables_dir).first()
+    assert mape.n_rows == len(tracts) and mape.n_zero_actuals == 0
+    assert mape.mape == pytest.approx((rest / tracts["medv"]).abs().mean(), rel=1e-6)
+
+
+def test_least_squares_takes_text_columns_of_many_values(spark):
+    rng = np.random.default_rng(8)
+    effects = rng.normal(size=5000) * 10
+    rows = pd.DataFrame({"kind": np.repeat(np.arange(5000), 3), "x": rng.normal(size=15_000)})
+    rows["y"] = 2.5 * rows["x"] + effects[rows["kind"]]
+    df = spark.createDataFrame(rows.astype({"kind": str}))
+    model = linear.fit_with_levels(df, linear.numeric_terms(["x"]), "kind", "y")
+    worst = model.transform(df).agg(F.max(F.abs(F.col("y") - F.col("prediction")))).first()[0]
+    assert model.slopes.coefficients[0] == pytest.approx(2.5) and worst < 1e-9
 
 
 def test_forest_importance_laws(spark, sf001):
@@ -178,14 +218,12 @@ def test_evaluation_with_training_only_cleaning(spark, sf001):
 def test_formula_features_match_direct_design(spark, sf001):
     out = housing.housing_formula_features(spark, sf001).toPandas()
     cleaned = housing.cleaned_tracts(spark, sf001).toPandas()
-    levels = sorted(v for v in cleaned["var"].dropna().unique())[1:]
+    levels = sorted(cleaned["var"].unique(), reverse=True)[:-1]
     numeric = [c for c in cleaned.columns if c not in ("tract_id", "medv", "var")]
     merged = out.merge(cleaned, on="tract_id").drop_duplicates("tract_id")
     for _, row in merged.head(50).iterrows():
-        expected = [float(row[c]) for c in numeric[:12]] + [
-            1.0 if row["var"] == lv else 0.0 for lv in levels] + [
-            float(row[c]) for c in numeric[12:]]
-        assert np.allclose(row["features"], expected, equal_nan=True)
+        expected = [float(row[c]) for c in numeric] + [float(row["var"] == v) for v in levels]
+        assert np.allclose(row["features"].toArray(), expected)
         assert row["label"] == row["medv"]
 
 
