@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 import os
 
 import duckdb
-import numpy as np
-import pandas as pd
 
 from tessera.sources.tables import RAW_TABLES
 
@@ -23,43 +22,28 @@ def duckdb_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _normalise_value(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
-    if isinstance(v, (np.floating,)):
-        return None if np.isnan(v) else float(v)
-    if isinstance(v, (np.integer,)):
-        return int(v)
-    if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_datetime64().astype("datetime64[us]").astype("int64").item()
-    if isinstance(v, np.datetime64):
-        return v.astype("datetime64[us]").astype("int64").item()
-    if hasattr(v, "isoformat") and not isinstance(v, str):
+    """One form for each value; NULL stays None and NaN becomes the text "NaN"."""
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == int(v) else float(v)
+    if isinstance(v, datetime.datetime):
+        utc = v if v.tzinfo else v.replace(tzinfo=datetime.timezone.utc)
+        return (utc - datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)) // datetime.timedelta(microseconds=1)
+    if isinstance(v, datetime.date):
         return v.isoformat()
-    if isinstance(v, (list, tuple, np.ndarray)):
+    if isinstance(v, (list, tuple)):
         return tuple(_normalise_value(x) for x in v)
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_normalise_value(v) for v in rec))
-    return out
-
-
 def _sort_key(row):
     key = []
     for v in row:
         if v is None:
             key.append((0, ""))
-        elif isinstance(v, float):
-            key.append((1, f"{round(v, 6):.6f}"))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            key.append((1, f"{round(float(v), 6):.6f}"))
         else:
             key.append((2, repr(v)))
     return key
@@ -77,35 +61,14 @@ def _close(a, b, rel: float) -> bool:
     return a == b
 
 
-def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    rows = df.collect()
-    cols = df.columns
-    out = []
-    for r in rows:
-        vals = []
-        for v in r:
-            if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
-                v = datetime.datetime(v.year, v.month, v.day, tzinfo=datetime.timezone.utc)
-            if hasattr(v, "timestamp") and hasattr(v, "tzinfo") and hasattr(v, "hour"):
-                if v.tzinfo is None:
-                    v = v.replace(tzinfo=datetime.timezone.utc)
-                v = int(round(v.timestamp() * 1_000_000))
-            vals.append(_normalise_value(v))
-        out.append(tuple(vals))
-    return cols, out
-
-
 def assert_matches(df, sql: str, tables_dir: str, rel: float = 1e-9) -> None:
-    cols, got = spark_rows(df)
-    con = duckdb_connection(tables_dir)
-    expected_pdf = con.execute(sql).df()
-    exp_cols = list(expected_pdf.columns)
-    assert cols == exp_cols, f"columns differ: {cols} vs {exp_cols}"
-    expected = rows_of(expected_pdf)
+    """The Spark result and the statement's have the same columns and, in any order, the same rows."""
+    cols = df.columns
+    got = [tuple(map(_normalise_value, row)) for row in df.collect()]
+    table = duckdb_connection(tables_dir).execute(sql).to_arrow_table()
+    assert cols == table.column_names, f"columns differ: {cols} vs {table.column_names}"
+    expected = [tuple(map(_normalise_value, row)) for row in zip(*(c.to_pylist() for c in table.columns))]
     assert len(got) == len(expected), f"row counts differ: {len(got)} vs {len(expected)}"
-    got_sorted = sorted(got, key=_sort_key)
-    exp_sorted = sorted(expected, key=_sort_key)
-    for g, e in zip(got_sorted, exp_sorted):
-        assert len(g) == len(e)
+    for g, e in zip(sorted(got, key=_sort_key), sorted(expected, key=_sort_key)):
         for c, a, b in zip(cols, g, e):
             assert _close(a, b, rel), f"column {c}: {a!r} vs {b!r}\nrow {g}\nvs  {e}"
