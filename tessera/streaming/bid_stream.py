@@ -78,13 +78,14 @@ def _start(spark: SparkSession, source: str, checkpoint: str, write: Callable[[D
            available_now: bool, files_per_trigger: int) -> StreamingQuery:
     """Start a stream that hands the new records of each trigger to ``write``."""
     ledger = f"{checkpoint}/ledger"
-    spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").partitionBy("arrival_day").parquet(ledger)
+    spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
 
     def accept(batch: DataFrame, batch_id: int) -> None:
         records = new_records(batch, batch_id, ledger).persist()
         write(records.drop("arrival_day"), batch_id)
+        # Sorted by day, so that a later trigger skips the files and row groups of other days.
         (records.select("bid_id", F.lit(batch_id).cast("long").alias("batch_id"), "arrival_day")
-         .write.mode("append").partitionBy("arrival_day").parquet(ledger))
+         .sortWithinPartitions("arrival_day").write.mode("append").parquet(ledger))
         records.unpersist()
 
     writer = (bid_stream(spark, source, files_per_trigger).writeStream

@@ -139,7 +139,7 @@ def test_a_trigger_that_runs_again_adds_nothing(spark, odd):
     ledger = f"{_fresh('ledger')}/ledger"
     day = F.floor(F.unix_micros("ingested_at") / 86_400_000_000).cast("int")
     (bids.select("bid_id", F.lit(3).cast("long").alias("batch_id"), day.alias("arrival_day"))
-     .write.partitionBy("arrival_day").parquet(ledger))
+     .write.parquet(ledger))
     once = bids.select("bid_id").distinct().count()
     assert bid_stream.new_records(bids, 3, ledger).count() == once
     assert bid_stream.new_records(bids, 4, ledger).count() == 0
