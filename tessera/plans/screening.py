@@ -144,8 +144,8 @@ def screening_forest_classification(spark: SparkSession, tables_dir: str,
 def screening_glm_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares of plasma glucose on the other readings, measured on held-out rows.
 
-    Screenings are split 70/30 by a keyed uniform of ``screening_id`` (seed
-    123), so copies of a screening land on the same side.  Zero readings are
+    Screenings without a glucose reading are left out.  The others are split
+    70/30 by a keyed uniform of ``screening_id`` (seed 123), so copies of a screening land on the same side.  Zero readings are
     treated as missing and filled with lower medians learned on the training
     rows only, then applied to both sides, so no test reading shapes the
     fills.  The model is fitted from distributed moments (see
@@ -153,7 +153,7 @@ def screening_glm_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     aggregate over the scored test rows.
     """
     label = sampling.keyed_split_label(F.col("screening_id"), [0.7, 0.3], ["train", "test"], SEED)
-    tagged = screenings(spark, tables_dir).withColumn("_split", label)
+    tagged = screenings(spark, tables_dir).where("plas <> 0").withColumn("_split", label)
     is_train = F.col("_split") == "train"
     filled = fill_zero_readings(tagged, fit_zero_fills(tagged.where(is_train)))
     predictors = [c for c in SCREENING_MEASURES if c != "plas"]

@@ -257,6 +257,7 @@ def _keyed_uniform(key: int, seed: int = 123) -> float:
 def test_screening_glm_evaluation_matches_numpy(spark, folder):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     s = pd.read_parquet(os.path.join(tables_dir, "screenings.parquet"))
+    s = s[s["plas"].notna() & (s["plas"] != 0)]
     train_mask = s["screening_id"].map(_keyed_uniform) < 0.7
     filled = s.copy()
     for c in ("plas", "pres", "skin", "test", "mass"):
