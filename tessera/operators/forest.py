@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import (IndexToString, StringIndexer, StringIndexerModel,
                                 VectorAssembler)
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_TREES = 30
@@ -51,6 +51,14 @@ def fit_regression_forest(train: DataFrame, label: str, numeric: Sequence[str],
     return _fit(stages, forest, train)
 
 
+def fit_boosted_trees(train: DataFrame, label: str, numeric: Sequence[str], seed: int = 123,
+                      trees: int = 20, depth: int = DEFAULT_DEPTH) -> PipelineModel:
+    """Trees that are fitted one after another, each to what the ones before it leave open."""
+    boosted = GBTRegressor(featuresCol="features", labelCol=label, maxIter=trees, maxDepth=depth, stepSize=0.2,
+                           seed=seed, predictionCol="prediction")
+    return _fit(_feature_stages(numeric, ()), boosted, train)
+
+
 def fit_classification_forest(train: DataFrame, label: str, numeric: Sequence[str],
                               text: Sequence[str] = (), seed: int = 123,
                               trees: int = DEFAULT_TREES, depth: int = DEFAULT_DEPTH

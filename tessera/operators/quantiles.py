@@ -50,18 +50,26 @@ class _Search(NamedTuple):
 
 
 def _proposals(df: DataFrame, searches: list[_Search], accuracy: int) -> list[list[float]]:
-    """For each search, values near its rank among those still in question."""
+    """For each search, values near its rank among those still in question.
+
+    Searches of the same column and range share one sketch.
+    """
+    shares: dict[tuple, list[float]] = {}
+    for s in searches:
+        at = (s.rank - s.below) / s.inside
+        shares.setdefault((s.column, s.low, s.high), []).extend(
+            min(1.0, max(0.0, at + off / accuracy)) for off in (-3, 0, 3))
     sketches = []
-    for i, s in enumerate(searches):
-        value = present_sql(df, s.column)
-        limits = ([f"{value} > {double_sql(s.low)}"] if s.low is not None else []) + (
-            [f"{value} < {double_sql(s.high)}"] if s.high is not None else [])
+    for (column, low, high), wanted in shares.items():
+        value = present_sql(df, column)
+        limits = ([f"{value} > {double_sql(low)}"] if low is not None else []) + (
+            [f"{value} < {double_sql(high)}"] if high is not None else [])
         if limits:
             value = f"CASE WHEN {' AND '.join(limits)} THEN {value} END"
-        at = (s.rank - s.below) / s.inside
-        shares = ", ".join(double_sql(min(1.0, max(0.0, at + off / accuracy))) for off in (-3, 0, 3))
-        sketches.append(f"percentile_approx({value}, array({shares}), {int(accuracy)}) AS s{i}")
-    return [sorted(set(found)) for found in df.selectExpr(*sketches).first()]
+        listed = ", ".join(map(double_sql, wanted))
+        sketches.append(f"percentile_approx({value}, array({listed}), {int(accuracy)}) AS s{len(sketches)}")
+    found = {key: iter(values) for key, values in zip(shares, df.selectExpr(*sketches).first())}
+    return [sorted({next(found[(s.column, s.low, s.high)]) for _ in range(3)}) for s in searches]
 
 
 def values_at_ranks(df: DataFrame, wanted: dict[str, Iterable[int]],

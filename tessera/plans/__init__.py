@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 MODULES = ("auction", "bidding", "housing", "screening", "flowers", "dates", "categories", "tables",
-           "ingest")
+           "ingest", "prices")
 
 
 def catalog() -> dict[str, Callable]:

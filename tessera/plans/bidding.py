@@ -112,8 +112,9 @@ def bidder_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("bid_id", "auctionid", "bid_ts", amount.alias("amount"),
                     case_key(F.col("bidder")).alias("bidder_key"))
             .where("bidder_key <> ''").distinct())
-    latest = bids.agg(F.max("bid_ts")).first()[0]
-    days = F.floor((F.unix_micros(F.lit(latest).cast("timestamp")) - F.unix_micros(F.max("bid_ts"))) / 86_400_000_000)
+    # As a number, since a local time may stand for two instants when summer time ends.
+    latest = bids.agg(F.max(F.unix_micros("bid_ts"))).first()[0]
+    days = F.floor((F.lit(latest).cast("long") - F.unix_micros(F.max("bid_ts"))) / 86_400_000_000)
     folder = new_work_dir(spark, "bidder-values")
     bids.groupBy("bidder_key").agg(
         days.cast("int").alias("recency_days"), F.count_distinct("auctionid").alias("auctions"),

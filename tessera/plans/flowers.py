@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tessera.operators.aggregate import append_totals, column_sums
 from tessera.operators.apply import map_partitions, partition_reduce
+from tessera.operators.clusters import fit_clusters, nearest_centre
 from tessera.sources.tables import FLOWER_MEASURES, FLOWER_SCHEMA, flowers
 
 
@@ -111,3 +112,17 @@ FLOWER_PARTITION_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{f.name}' AS column_name, count(*) FILTER (WHERE {f.name} IS NULL"
     + (f" OR isnan({f.name})" if isinstance(f.dataType, T.DoubleType) else "")
     + ") AS missing FROM flower_measurements" for f in FLOWER_SCHEMA.fields)
+
+
+def flower_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each complete flower's cluster among three, found from its standardised measurements alone."""
+    rows = flowers(spark, tables_dir).dropna(subset=list(FLOWER_MEASURES))
+    at = rows.agg(*[f(c) for c in FLOWER_MEASURES for f in (F.avg, F.stddev_samp)]).first()
+    scaled = rows.select("sample_id", "species", *[
+        (F.col(c) - mean) / deviation if deviation else F.lit(0.0).alias(c)
+        for c, mean, deviation in zip(FLOWER_MEASURES, at[::2], at[1::2])]).toDF("sample_id", "species", *FLOWER_MEASURES)
+    centres = fit_clusters(scaled, FLOWER_MEASURES, 3)
+    if not len(centres):
+        return scaled.select("sample_id", "species", F.lit(1).alias("cluster"), F.lit(0.0).alias("distance"))
+    cluster, distance = nearest_centre(FLOWER_MEASURES, centres)
+    return scaled.select("sample_id", "species", cluster.alias("cluster"), distance.alias("distance"))

@@ -13,20 +13,27 @@ in DuckDB SQL what a job returns, where SQL can.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.keyed import keyed_uniform
 from tessera.functions.missing import is_missing, present
 from tessera.operators import clean, linear, sampling
-from tessera.operators.forest import (class_labels, feature_importances,
+from tessera.operators.forest import (class_labels, feature_importances, fit_boosted_trees,
                                       fit_classification_forest, fit_regression_forest)
 from tessera.operators.metrics import (confusion_metrics, mean_absolute_percentage_error,
                                        regression_metrics)
 from tessera.operators.pca import principal_components
 from tessera.operators.profile import equal_width_histogram, summary_stats
 from tessera.operators.quantiles import approx_medians, interpolated_quantiles
+from tessera.operators.ranking import average_ranks, running_totals
 from tessera.operators.stats_tests import (chi_square_independence, two_sample_ks,
                                            welch_t_test)
 from tessera.session import checkpoint_root, new_work_dir
@@ -691,3 +698,112 @@ def medv_chas_welch_t(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Welch's t test of mean medv between river (chas 1) and other tracts."""
     tracts = housing(spark, tables_dir)
     return welch_t_test(tracts, present(tracts, "medv"), F.col("chas"))
+
+
+# ------------------------------------------------------- comparing and explaining models
+
+def cross_validated(rows: DataFrame, key: str, label: str, columns: Sequence[str], folds: int = 5,
+                    seed: int = SEED) -> dict[str, DataFrame]:
+    """For each model, every row's prediction by a fit that never saw it: ``label, prediction``.
+
+    Folds are keyed, so copies of a row share one.  A fold is not predicted if
+    there are no other rows to learn from.
+    """
+    folder = new_work_dir(rows.sparkSession, "folds")
+    fold = F.floor(folds * keyed_uniform(F.col(key), seed)).cast("int")
+    rows.select(F.col(label).cast("double").alias(label), *columns, fold.alias("fold")).write.parquet(folder)
+    rows = rows.sparkSession.read.parquet(folder)
+    held = {r["fold"] for r in rows.select("fold").distinct().collect()}
+
+    def fits(train: DataFrame) -> dict[str, Callable[[DataFrame], DataFrame]]:
+        return {"least_squares": linear.fit(train, linear.numeric_terms(columns), label).transform,
+                "random_forest": fit_regression_forest(train, label, columns, seed=seed).transform,
+                "boosted_trees": fit_boosted_trees(train, label, columns, seed=seed).transform}
+
+    def predicted(number: int) -> dict[str, DataFrame]:
+        test, models = rows.where(F.col("fold") == number), fits(rows.where(F.col("fold") != number))
+        return {name: transform(test).select(label, "prediction") for name, transform in models.items()}
+
+    if len(held) < 2:
+        nothing = rows.limit(0).select(label, F.lit(0.0).alias("prediction"))
+        return dict.fromkeys(("least_squares", "random_forest", "boosted_trees"), nothing)
+    with ThreadPoolExecutor(len(held)) as pool:  # the folds' jobs share the cluster
+        parts = list(pool.map(predicted, sorted(held)))
+    return {name: reduce(DataFrame.unionByName, [part[name] for part in parts]) for name in parts[0]}
+
+
+def housing_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of least squares, a forest and boosted trees for medv on rows that they never saw."""
+    scored = cross_validated(complete_numeric_rows(spark, tables_dir), "tract_id", "medv", HOUSING_PREDICTORS)
+    models = reduce(DataFrame.unionByName, [
+        regression_metrics(rows, "medv", "prediction").withColumn("model", F.lit(name)) for name, rows in scored.items()])
+    best = F.row_number().over(Window.orderBy(F.col("mse").asc_nulls_last(), "model")) == 1  # three rows
+    return models.select("model", "n", F.sqrt("mse").alias("rmse"), "mae", "r2", best.alias("best"))
+
+
+def shuffled_columns(rows: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
+    """Rows with a further column ``_other_<name>`` for each of ``columns``: its values, rearranged among all rows.
+
+    Rows are numbered in a random order, and each passes its values on to rows
+    further down, at a different distance for each column, so every value is
+    used exactly once and columns are shuffled apart from each other.
+    """
+    spark, folder = rows.sparkSession, new_work_dir(rows.sparkSession, "shuffled")
+    mixed = rows.withColumns({"_copy": F.monotonically_increasing_id(), "_one": F.lit(1)})
+    mixed = mixed.withColumn("_order", F.xxhash64("_copy", F.lit(seed)))
+    running_totals(mixed, [], ["_order", "_copy"], "_one", "_row").drop("_copy", "_one", "_order").write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    total = max(numbered.count(), 1)
+    given = F.explode(F.array(*[F.struct(
+        (F.pmod(F.col("_row") + max(total * (i + 1) // (len(columns) + 1), 1), F.lit(total)) + 1).alias("_row"),
+        F.lit(i).alias("column"), F.col(c).cast("double").alias("value")) for i, c in enumerate(columns)])).alias("given")
+    others = numbered.select(given).select("given.*").groupBy("_row").agg(
+        *[F.max(F.when(F.col("column") == i, F.col("value"))).alias(f"_other_{c}") for i, c in enumerate(columns)])
+    return numbered.join(others, "_row").drop("_row")
+
+
+def housing_permutation_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much worse a medv forest predicts held-out tracts once a predictor's values are shuffled among them."""
+    rows = complete_numeric_rows(spark, tables_dir)
+    label = split_label()
+    model = fit_regression_forest(rows.where(label == "train"), "medv", HOUSING_PREDICTORS, seed=SEED)
+    test = shuffled_columns(rows.where(label == "test").select("medv", *HOUSING_PREDICTORS), HOUSING_PREDICTORS, SEED)
+    # Each row is scored as it is and once for each predictor that is replaced.
+    kinds = F.explode(F.array(*[F.lit(c) for c in ("", *HOUSING_PREDICTORS)])).alias("variable")
+    variants = test.select("*", kinds).select("variable", "medv", *[
+        F.when(F.col("variable") == c, F.col(f"_other_{c}")).otherwise(F.col(c)).alias(c) for c in HOUSING_PREDICTORS])
+    error = F.col("medv") - F.col("prediction")
+    errors = model.transform(variants).groupBy("variable").agg(F.count("*").alias("n"), F.avg(error * error).alias("error"))
+    found = {r["variable"]: r for r in errors.collect()}  # one row for each predictor
+    n, mse = (found[""]["n"], found[""]["error"]) if found else (0, None)
+    return spark.createDataFrame(
+        [(c, n, mse, found[c]["error"], found[c]["error"] - mse) if found else (c, 0, None, None, None)
+         for c in HOUSING_PREDICTORS], "variable string, n bigint, mse double, mse_shuffled double, importance double")
+
+
+def housing_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of each two numeric columns, by value (Pearson) and by rank (Spearman)."""
+    folder = new_work_dir(spark, "complete")
+    (complete_numeric_rows(spark, tables_dir).select(*[F.col(c).cast("double").alias(c) for c in HOUSING_NUMERIC])
+     .withColumn("row", F.monotonically_increasing_id()).write.parquet(folder))
+    rows = spark.read.parquet(folder)
+    cells = rows.unpivot("row", list(HOUSING_NUMERIC), "name", "value")
+    ranks = average_ranks(cells, ["name"], "value").select("name", "value", "rank")
+    ranked = cells.join(ranks, ["name", "value"]).groupBy("row").agg(
+        *[F.max(F.when(F.col("name") == c, F.col("rank"))).alias(c) for c in HOUSING_NUMERIC])
+    names = sorted(HOUSING_NUMERIC)
+    found = []
+    for table in (rows, ranked):
+        moments = linear.moments(table, linear.numeric_terms(names[:-1]), names[-1])
+        deviations = np.sqrt(np.diag(moments["cov"]))
+        found.append((moments["n"], moments["cov"], deviations))
+
+    def correlation(which: int, i: int, j: int) -> float | None:
+        _, covariances, deviations = found[which]
+        scale = deviations[i] * deviations[j]
+        return float(np.clip(covariances[i, j] / scale, -1, 1)) if scale > 0 else None
+
+    return spark.createDataFrame(
+        [(a, b, found[0][0], correlation(0, i, j), correlation(1, i, j))
+         for i, a in enumerate(names) for j, b in enumerate(names) if i < j],
+        "column_a string, column_b string, n bigint, pearson double, spearman double")

@@ -8,12 +8,14 @@ in DuckDB SQL what a job returns, where SQL can.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import clean, linear, sampling
 from tessera.operators.forest import fit_classification_forest
+from tessera.operators.logistic import fit_logistic, logistic_table
 from tessera.operators.metrics import confusion_metrics, regression_metrics
+from tessera.operators.ranking import running_totals
 from tessera.operators.stats_tests import two_sample_ks
 from tessera.sources.tables import SCREENING_MEASURES, SCREENING_ZERO_MISSING, screenings
 
@@ -164,3 +166,39 @@ def screening_glm_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression_metrics(scored, "plas", "prediction").select(
         F.lit(model.n).cast("bigint").alias("n_train"),
         F.col("n").alias("n_test"), "mse", "mae", "r2")
+
+
+def screening_logit_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each measurement changes the odds of class 1: logistic regression with standard errors."""
+    rows = screening_zero_as_missing_impute(spark, tables_dir)
+    return logistic_table(spark, fit_logistic(rows, SCREENING_MEASURES, "class"))
+
+
+def gains(scored: DataFrame, order: list[str], positive: Column, parts: int = 10) -> DataFrame:
+    """Per part of the rows in ascending order: how many positives it has and how many are found up to it.
+
+    Ranks are exact for a table of any size (see ``operators.ranking``).
+    """
+    rows = running_totals(scored.withColumns({"_one": F.lit(1), "_positive": positive.cast("int")}), [], order,
+                          "_one", "_rank")
+    total = rows.agg(F.count("*").alias("_all"), F.coalesce(F.sum("_positive"), F.lit(0)).alias("_positives"))
+    counts = (rows.crossJoin(total)  # a single row
+              .groupBy(F.ceil(F.col("_rank") * parts / F.col("_all")).cast("int").alias("decile"), "_all", "_positives")
+              .agg(F.count("*").alias("n"), F.sum("_positive").alias("positives")))
+    up_to = Window.partitionBy("_all").orderBy("decile")  # at most ``parts`` rows
+    found, seen = F.sum("positives").over(up_to), F.sum("n").over(up_to)
+    capture = F.try_divide(found, "_positives")
+    others = F.try_divide(seen - found, F.col("_all") - F.col("_positives"))
+    rate = F.col("positives") / F.col("n")
+    return counts.select("decile", "n", "positives", rate.alias("positive_rate"), capture.alias("capture"),
+                         F.try_divide(rate, F.col("_positives") / F.col("_all")).alias("lift"),
+                         F.abs(capture - others).alias("ks"))
+
+
+def screening_gains_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positives among held-out screenings by tenths of their risk, from a logistic model of the training ones."""
+    rows = screening_zero_as_missing_impute(spark, tables_dir)
+    label = sampling.keyed_split_label(F.col("screening_id"), [0.7, 0.3], ["train", "test"], SEED)
+    model = fit_logistic(rows.where(label == "train"), SCREENING_MEASURES, "class")
+    scored = rows.where(label == "test").select((-model.probability()).alias("safety"), "screening_id", "class")
+    return gains(scored, ["safety", "screening_id"], F.col("class") == 1)

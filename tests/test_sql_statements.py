@@ -14,6 +14,7 @@ import pytest
 
 import tessera.plans
 from duckdb_compare import assert_matches
+from tessera.plans import housing
 
 
 def _statements():
@@ -38,3 +39,10 @@ def test_job_matches_statement(spark, module, job, attr, folder):
     mod = importlib.import_module(f"tessera.plans.{module}")
     result = getattr(mod, job)(spark, tables_dir)
     assert_matches(result, getattr(mod, attr), tables_dir, rel=1e-7)
+
+
+def test_a_callers_view_survives_a_job_in_sql(spark, sf0001):
+    spark.range(3).createOrReplaceTempView("housing_tracts")
+    assert housing.tracts_zn_over_5(spark, sf0001).count() > 3
+    assert spark.table("housing_tracts").count() == 3
+    spark.catalog.dropTempView("housing_tracts")
