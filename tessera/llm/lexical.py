@@ -223,6 +223,7 @@ def search(index: DataFrame, queries: DataFrame, best: int = BEST, id_column: st
     documents, length = index.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
     found = spark.createDataFrame([], "item_id long, doc_id long, score long")
     index = index.where("n > 0").withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
     for wanted in _batches(queries, id_column, text_column) if documents else ():
         holding = _documents_holding(index, sorted(set().union(*wanted.values())))
         vocabulary = {term: i for i, term in enumerate(sorted(holding))}
@@ -231,12 +232,11 @@ def search(index: DataFrame, queries: DataFrame, best: int = BEST, id_column: st
         own = [np.array(sorted(vocabulary[t] for t in query if t in vocabulary), np.int64) for query in wanted.values()]
         batch = Batch(list(wanted), vocabulary, own, [weight[at] for at in own], documents, length)
         least = np.ones(len(wanted), np.int64)
-        first = _ranked(index.limit(FIRST_DOCS), batch, best, least).groupBy("item_id").agg(
-            F.count("*").alias("n"), F.min("score").alias("score")).where(F.col("n") == best)
+        some = index.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(documents // FIRST_DOCS, 1))) == 0)
+        first = _ranked(some, batch, best, least).withColumn("rank", rank).where(F.col("rank") == best)
         reached = {row.item_id: row.score for row in first.collect()}
         least = np.array([reached.get(query, 1) for query in wanted], np.int64)
         found = found.unionByName(_ranked(index, batch, best, least))
-    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= best).select(
         "item_id", "rank", F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "score")
 
