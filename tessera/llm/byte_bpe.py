@@ -30,6 +30,9 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # No match of the pattern crosses from a visible character to white space after
 # it, nor from a common Han or kana letter to the punctuation after it.
 STABLE_CUT = regex.compile(r"(?<=\S)(?=[ \n\t])|(?<=[ぁ-ゖァ-ヺ一-龥])(?=[、。，])")
+# White space as the pattern takes it, in runs that are too long for the pattern's own search.  The last character
+# before a visible one belongs to what follows.
+LONG_SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}+")
 LEAF_CHARS = 16384
 LEAF_IDS = 65536
 FIRST_WINDOW = 64
@@ -46,8 +49,18 @@ class ByteBpe:
         self._length = {rank: len(token) for token, rank in by_token.items()}
 
     def encode(self, text: str, leaf: int = LEAF_CHARS) -> list[int]:
-        """Ids of a text, by halves; texts up to ``leaf`` characters are encoded at once."""
-        return self._encode(text, 0, len(text), max(leaf, 1))
+        """Ids of a text, by halves; texts up to ``leaf`` characters are encoded at once.
+
+        A very long run of white space is one piece of the vocabulary's own, and
+        the texts before and behind it are encoded each by itself.
+        """
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            ids += self._encode(text, at, run.start(), max(leaf, 1))
+            ids += self._encoding._encode_single_piece(text[run.start():end])
+            at = end
+        return ids + self._encode(text, at, len(text), max(leaf, 1))
 
     def _encode(self, text: str, start: int, end: int, leaf: int) -> list[int]:
         if end - start <= leaf:

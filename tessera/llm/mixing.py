@@ -117,7 +117,7 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The documents as the mix takes them: each as often as it has copies."""
-    copies = (mix(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-              .where("_copies > 0"))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    copies = mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    taken = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

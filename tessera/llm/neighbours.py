@@ -33,6 +33,8 @@ LEAST_RERANKED = 20
 TILE = 2048
 QUERY_TILE = 512
 QUERY_STEP = 20
+# A task passes its results on once it holds those of so many blocks of queries.
+BLOCKS_HELD = 64
 
 
 class PivotOrders:
@@ -105,17 +107,27 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     Returns ``query_id, rank, vec_id, score``; equal scores are ranked by
     smaller id, and a query never finds its own id.  Vectors that are missing,
     zero, or hold a missing or non-finite component take no part, on either
-    side, nor do vectors of another length than the longest.  Rows that repeat
-    an id are found each.  Other columns are not read.  No queries or no
-    vectors give no rows.
+    side.  Vectors of different lengths have no inner product, so each length
+    has an index of its own.  Rows that repeat an id are found each.  Other
+    columns are not read.  No queries or no vectors give no rows.
     """
-    rows = usable(vectors, id_column, vector_column)
+    rows, asked = usable(vectors, id_column, vector_column), usable(queries, id_column, vector_column)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    size, longest = rows.agg(F.max(F.size("vector")), F.max(length)).first()
-    rows = rows.where(F.size("vector") == (size or 0))
-    asked = usable(queries, id_column, vector_column).where(F.size("vector") == (size or 0))
+    kinds = rows.groupBy(F.size("vector").alias("size")).agg(F.max(length).alias("longest")).orderBy("size").collect()
+    found = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")
+    for size, longest in kinds:
+        found = found.unionByName(_found(rows.where(F.size("vector") == size), asked.where(F.size("vector") == size),
+                                         size, longest, nearest, pivots, share))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= nearest).select(
+        "query_id", "rank", "vec_id", "score")
+
+
+def _found(rows: DataFrame, asked: DataFrame, size: int, longest: float, nearest: int, pivots: int,
+           share: float) -> DataFrame:
+    """``(query_id, vec_id, score)``: the best of what each task searches, among vectors of one length."""
     chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("vector").collect()
-    orders = PivotOrders(np.array([r["vector"] for r in chosen]).reshape(len(chosen), size or 0), longest or 0.0)
+    orders = PivotOrders(np.array([r["vector"] for r in chosen]).reshape(len(chosen), size), longest)
 
     def tiles(tile_rows: int, as_queries: bool):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,6 +151,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {}  # by block of queries: the best of the tiles that this task has searched
+
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            for block, near in found.items():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(np.frombuffer(block, np.int64), [len(ids) for ids, _ in near])),
+                     *(pa.array(np.concatenate(x)) for x in zip(*near))], ["query_id", "vec_id", "score"])
+            found.clear()
+
         for batch in batches:
             for pair in zip(*batch.columns):
                 pair = [x.as_py() for x in pair]
@@ -149,13 +169,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
                         for query in zip(agreed, query_ids, query_matrix)]
                 before = found.get(pair[3])
                 found[pair[3]] = [best(x) for x in zip(before, near)] if before else near
-        for block, near in found.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(np.frombuffer(block, np.int64), [len(ids) for ids, _ in near])),
-                 *(pa.array(np.concatenate(x)) for x in zip(*near))], ["query_id", "vec_id", "score"])
+                if len(found) > BLOCKS_HELD:
+                    yield from passed_on()
+        yield from passed_on()
 
     # Tasks form a square: each searches some of the tiles for some of the query blocks.
-    side = max(1, round(shuffle_width(vectors) ** 0.5))
+    side = max(1, round(shuffle_width(rows) ** 0.5))
     numbers = F.sequence(F.lit(0).cast("long"), F.lit(side - 1).cast("long"))
     kinds = "ids binary, vectors binary, orders binary"
     index = rows.mapInArrow(tiles(TILE, False), kinds).select(
@@ -167,10 +186,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
     pairs = (index.repartition(square, "row", "column")
              .join(blocks.repartition(square, "row", "column"), ["row", "column"])
              .select("ids", "vectors", "orders", "query_ids", "query_vectors", "query_orders"))
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= nearest).select(
-        "query_id", "rank", "vec_id", "score")
+    return pairs.mapInArrow(search, "query_id long, vec_id long, score double")
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,20 +1,23 @@
 """Secrets in texts: known shapes, and other tokens that a battery of tests finds random.
 
 Known shapes are assignments to names such as ``password``, cloud access keys
-and long hexadecimal runs.  Every other token of letters, digits and a few
-signs is tested against its likely encoding: are the symbols equally frequent
-(chi-squared), are neighbours uncorrelated (serial correlation), and do lower
-case, upper case and digits alternate more often than in words, names and
-numbers (runs)?  A token is reported if it passes the first two and the runs
-test rejects ordinary writing.  The runs tests of a text are judged together:
-the expected share of false reports is bounded (Benjamini and Hochberg), with
-more allowance for longer tokens, which carry more evidence.
+and long hexadecimal runs.  For every other token of letters, digits and a few
+signs, the likely encoding is inferred first: the smallest alphabet that holds
+it.  Then the symbols of that alphabet have to be equally frequent
+(chi-squared) and neighbours uncorrelated (serial correlation), and a runs test
+compares how often lower case, upper case and digits take turns, and which
+letters they are, with ordinary writing.  The runs tests of a text are judged
+together: the expected share of false reports is bounded (Benjamini and
+Hochberg), with more allowance for longer tokens, which carry more evidence.
 
 Everything is a column expression, so Spark runs no Python.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +30,10 @@ SHAPES = (
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
-# Tokens of 16 or more that hold a digit; the test battery decides.
-TOKEN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}", 0, 16)
+# Tokens of 16 or more that hold a digit; the test battery decides.  What has a known shape is passed over.
+_TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+TOKEN = ("|".join(f"(?:{shape})" for _, shape, *_ in SHAPES)
+         + rf"|(?<!{_TOKEN_CHARACTER})(?=[A-Za-z+/_-]*[0-9])({_TOKEN_CHARACTER}{{16,}}={{0,2}})", 3, 16)
 KINDS = (*(kind for kind, *_ in SHAPES), "random")
 # The share of false reports that the runs tests of a text may make.
 FALSE_SHARE = 0.001
@@ -37,24 +42,44 @@ ORDINARY_CHANGES = 0.2
 # Normal quantiles beyond which a token is not random: 1 in 1000.
 UNEVEN, CORRELATED = 3.09, 3.29
 REDACTED = "[SECRET]"
+# Matches are collected in blocks of this many, so that time grows with their number and not its square.
+BLOCK = 256
 
 _SPAN = "struct<start:int,kind:int,end:int,value:string>"
-_ENCODINGS = (("^[0-9a-f]+$", "0123456789abcdef"), ("^[0-9A-F]+$", "0123456789ABCDEF"),
-              ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"))
-_LETTERS_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+_UPPER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+# Patterns of encodings and their symbols, the smallest alphabet first.
+_ENCODINGS = (("^[0-9a-f]+$", _DIGITS + "abcdef"), ("^[0-9A-F]+$", _DIGITS + "ABCDEF"),
+              ("^[A-Z2-7]+$", _UPPER + "234567"), ("^[a-z2-7]+$", _UPPER.lower() + "234567"),
+              ("^[0-9a-z]+$", _UPPER.lower() + _DIGITS), ("^[0-9A-Z]+$", _UPPER + _DIGITS))
+_LETTERS_DIGITS = _UPPER + _UPPER.lower() + _DIGITS
+# Rough shares of the letters a to z in European writing, in thousandths.
+_LETTER_SHARES = (85, 15, 30, 45, 150, 12, 16, 35, 75, 4, 8, 50, 27, 80, 60, 22, 6, 68, 70, 70, 40, 11, 11, 4, 10, 6)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once, however often lambdas inside refer to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _in_blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")),
+                       lambda i: F.slice(items, i * BLOCK + 1, BLOCK))
+
+
+def _length(part: Column) -> Column:
+    return F.char_length(F.substring_index(part, "\x02", 1))
 
 
 def _matches(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
     """Spans of all matches from left to right, in characters; too short ones are dropped.
 
     Matches are fenced off by a control character and the text is split there:
-    every second part is a match, and lengths add up to positions.
+    every second part is a match, and lengths add up to positions, first of
+    whole blocks of parts, then within each.
     """
-    parts = F.split(F.regexp_replace(text, pattern, f"\x01$0\x02${group}\x01"), "\x01")
-
     def add(state: Column, part: Column) -> Column:
-        match, value = F.substring_index(part, "\x02", 1), F.substring_index(part, "\x02", -1)
-        end = state["at"] + F.char_length(match)
+        value, end = F.substring_index(part, "\x02", -1), state["at"] + _length(part)
         span = F.struct(state["at"].alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
                         value.alias("value"))
         long_enough = state["inside"] & (F.char_length(value) >= least)
@@ -62,10 +87,23 @@ def _matches(text: Column, kind: int, pattern: str, group: int, least: int) -> C
                         F.when(long_enough, F.concat(state["found"], F.array(span)))
                         .otherwise(state["found"]).alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"),
-                     F.expr(f"cast(array() as array<{_SPAN}>)").alias("found"))
     none = F.expr(f"cast(array() as array<{_SPAN}>)")
-    return F.when(F.size(parts) > 1, F.aggregate(parts, start, add, lambda s: s["found"])).otherwise(none)
+
+    def within(block: Column, start: Column) -> Column:
+        # Blocks have an even number of parts, so each begins outside a match.
+        state = F.struct(start.alias("at"), F.lit(False).alias("inside"), none.alias("found"))
+        return F.aggregate(block, state, add, lambda s: s["found"])
+
+    def starts(blocks: Column) -> Column:
+        return F.aggregate(blocks, F.array(F.lit(0)), lambda found, block: F.concat(found, F.array(
+            F.element_at(found, -1) + F.aggregate(block, F.lit(0), lambda total, part: total + _length(part)))))
+
+    def spans(parts: Column) -> Column:
+        many = _with(_in_blocks(parts), lambda blocks: F.flatten(F.zip_with(
+            blocks, F.slice(starts(blocks), 1, F.size(blocks)), within)))
+        return F.when(F.size(parts) == 1, none).when(F.size(parts) <= BLOCK, within(parts, F.lit(0))).otherwise(many)
+
+    return _with(F.split(F.regexp_replace(text, pattern, f"\x01$0\x02${group}\x01"), "\x01"), spans)
 
 
 def _measured(token: Column) -> Column:
@@ -79,13 +117,16 @@ def _measured(token: Column) -> Column:
 
 
 def _coded(token: Column) -> Column:
-    """Add each character's number in the encoding and its class: digit, lower or upper case."""
+    """Add each character's number in the encoding, its class (digit, lower or upper case) and how usual it is."""
     characters = F.filter(F.split(token["plain"], ""), lambda c: c != "")
+    usual = F.array(*[F.lit(math.log(share / 1000)) for share in _LETTER_SHARES], *[F.lit(math.log(0.1))] * 10)
     return F.struct(
         token["span"].alias("span"), token["symbols"].alias("symbols"), token["plain"].alias("plain"),
         token["n"].alias("n"),
         F.transform(characters, lambda c: F.position(c, token["symbols"]).cast("double")).alias("codes"),
-        F.transform(characters, lambda c: F.when(c <= "9", 0).when(c <= "Z", 1).otherwise(2)).alias("classes"))
+        F.transform(characters, lambda c: F.when(c <= "9", 0).when(c <= "Z", 1).otherwise(2)).alias("classes"),
+        _total(F.transform(characters, lambda c: F.get(
+            usual, F.position(F.lower(c), F.lit(_UPPER.lower() + _DIGITS)) - 1))).alias("usual"))
 
 
 def _total(values: Column) -> Column:
@@ -108,32 +149,28 @@ def _tested(token: Column) -> Column:
     together = _total(F.zip_with(F.slice(codes, 1, rest), F.slice(codes, 2, rest),
                                  lambda x, y: (x - mean) * (y - mean)))
     correlated = F.coalesce(F.try_divide(together, spread), F.lit(1.0)) * F.sqrt(n)
-    # Changes of class, against their number in ordinary writing.
+    # How much likelier the encoding gives the token than ordinary writing does, where one class mostly goes on
+    # and letters have their usual shares.  Ordinary writing reaches a ratio of r once in r times at most.
     changes = _total(F.zip_with(F.slice(classes, 1, rest), F.slice(classes, 2, rest),
                                 lambda x, y: F.when(x != y, 1.0).otherwise(0.0)))
-    z = ((changes - 0.5 - rest * ORDINARY_CHANGES)
-         / F.sqrt(rest * ORDINARY_CHANGES * (1 - ORDINARY_CHANGES)))
-    # Logistic approximation of the normal distribution's upper tail.
-    p = 1 / (1 + F.exp(1.5976 * z + 0.070566 * z * z * z))
+    ordinary = (token["usual"] + changes * math.log(ORDINARY_CHANGES / 2)
+                + (rest - changes) * math.log(1 - ORDINARY_CHANGES))
+    ratio = -n * F.log(F.char_length(token["symbols"]).cast("double")) - ordinary
+    p = F.least(F.lit(1.0), (len(_ENCODINGS) + 1) * F.exp(-F.greatest(ratio, F.lit(0.0))))
     return F.struct(token["span"].alias("span"), n.alias("n"), p.alias("p"),
                     ((uneven < UNEVEN) & (F.abs(correlated) < CORRELATED)).alias("even"))
 
 
-def with_spans(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """The rows with a column ``spans`` (replaced if there is one): start, kind, end.
-
-    ``kind`` is a position in ``KINDS``; start and end count characters, the
-    end excluded; spans are in the order of start, then kind.  A missing or
-    empty text has none.  All rows and other columns are kept as they are.
-    """
+def _searched(docs: DataFrame, text_column: str) -> DataFrame:
+    """``(row, spans)``: each row whole, and the secrets of its text."""
     # Fence characters that the text itself may hold become another one that no pattern takes.
     text = F.translate(F.coalesce(F.col(f"`{text_column}`"), F.lit("")), "\x01\x02", "\x03\x03")
-    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "spans"]).alias("row")
-    found = docs.select(kept, text.alias("plain")).select(
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text.alias("plain")).select(
         "row", F.concat(*[_matches(F.col("plain"), i, *shape[1:]) for i, shape in enumerate(SHAPES)]).alias("known"),
         _matches(F.col("plain"), len(SHAPES), *TOKEN).alias("tokens"))
-    others = F.filter("tokens", lambda t: (F.char_length(t["value"]) > 0) & ~F.exists("known", lambda k: (
-        k["start"] < t["end"]) & (t["start"] < k["end"])))
+    # A token may hold a known shape, or end in the name that a value is assigned to.
+    inside = "|".join(shape for _, shape, *_ in SHAPES[1:]) + f"|{SHAPES[0][1].split('[')[0]}=*$"
+    others = F.filter("tokens", lambda t: ~t["value"].rlike(inside))
     found = found.select("row", "known", F.transform(others, _measured).alias("tokens"))
     found = found.select("row", "known", F.transform(
         F.filter("tokens", lambda t: t["n"] > 1), _coded).alias("tokens"))
@@ -150,7 +187,19 @@ def with_spans(docs: DataFrame, text_column: str = "text") -> DataFrame:
                          lambda t: t["span"])
     spans = F.transform(F.concat("known", random), lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    return found.select("row.*", F.array_sort(spans).alias("spans"))
+    return found.select("row", F.array_sort(spans).alias("spans"))
+
+
+def with_spans(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """The rows with a column ``spans``: start, kind, end; it takes the place of a column of that name.
+
+    ``kind`` is a position in ``KINDS``; start and end count characters, the
+    end excluded; spans are in the order of start, then kind.  A missing or
+    empty text has none, and texts of any length are searched whole.  All rows
+    and other columns are kept as they are; an empty table stays empty.
+    """
+    kept = [F.col(f"row.`{c}`") for c in docs.columns if c != "spans"]
+    return _searched(docs, text_column).select(*kept, "spans")
 
 
 def _written(spans: Column) -> Column:
@@ -171,17 +220,49 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *counts, F.sha2(_written(known), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))
 
 
+def _blacked_out(text: Column, spans: Column) -> Column:
+    """The text with a mark for each span; what overlaps the span before goes with it.
+
+    The text is cut where blocks of spans end, so that no span is looked for
+    from the start of a long text.
+    """
+    def until(block: Column) -> Column:
+        return F.array_max(F.transform(block, lambda s: s["end"]))
+
+    def cut(block: Column, start: Column) -> Column:
+        here = F.substring(text, start + 1, F.greatest(until(block) - start, F.lit(0)))
+
+        def add(state: Column, span: Column) -> Column:
+            gap = F.substring(state["here"], state["at"] - state["start"] + 1, span["start"] - state["at"])
+            return F.struct(
+                F.greatest(state["at"], span["end"]).alias("at"), state["start"].alias("start"), state["here"].alias("here"),
+                F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(REDACTED)))
+                .otherwise(state["out"]).alias("out"))
+
+        begin = F.struct(start.alias("at"), start.alias("start"), here.alias("here"), F.lit("").alias("out"))
+        return F.aggregate(block, begin, add, lambda s: s["out"])
+
+    def all_cut(blocks: Column) -> Column:
+        # Where each block begins: the farthest end of the blocks before it.
+        ends = F.aggregate(blocks, F.array(F.lit(0)), lambda found, block: F.concat(
+            found, F.array(F.greatest(F.element_at(found, -1), until(block)))))
+        return _with(ends, lambda ends: F.concat(
+            F.array_join(F.zip_with(blocks, F.slice(ends, 1, F.size(blocks)), cut), ""),
+            F.substring(text, F.element_at(ends, -1) + 1, F.char_length(text))))
+
+    return _with(_in_blocks(spans), all_cut)
+
+
 def redacted(docs: DataFrame) -> DataFrame:
-    """Documents with every secret replaced by a mark, and ``n_chars`` following the text."""
-    def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(REDACTED)))
-                        .otherwise(state["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("spans", start, cut, lambda s: F.concat(
-        s["out"], F.substring(F.col("text"), s["at"] + 1, F.char_length("text"))))
-    rows = with_spans(docs).withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")))
-    return rows.withColumn("n_chars", F.when(
-        F.size("spans") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    """Documents with every secret in ``text`` replaced by a mark; ``n_chars``, if there, follows the text.
+
+    All rows and other columns stay as they are.
+    """
+    rows = _searched(docs, "text")
+    has_any, text = F.size("spans") > 0, F.col("row.text")
+    rows = rows.select("row", has_any.alias("has_any"), F.when(
+        has_any, _blacked_out(text, F.col("spans"))).otherwise(text).alias("clean"))
+    replaced = {"text": F.col("clean"), "n_chars": F.when(
+        F.col("has_any"), F.char_length("clean").cast("long")).otherwise(F.col("row.n_chars"))} if "n_chars" in docs.columns else {
+        "text": F.col("clean")}
+    return rows.select(*[replaced.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

@@ -28,8 +28,9 @@ SHINGLE_WORDS = 4
 RADIUS = 4
 HASH_SEED = 42
 TILE = 4096
-# Tiles of one count of ones are dealt to this many tasks.
+# Tiles of one count of ones are dealt to this many tasks, and to one more for every so many tiles.
 TILE_PARTS = 8
+TILES_OF_A_PART = 32
 _VOTES_AT_ONCE = 1 << 16
 
 
@@ -129,11 +130,13 @@ def near_links(classes: DataFrame, radius: int = RADIUS) -> DataFrame:
 
     gap = sum((F.greatest(F.lit(0), F.col("low")[i] - F.col("near_high")[i],
                           F.col("near_low")[i] - F.col("high")[i]) for i in range(4)), F.lit(0))
+    # All fingerprints may have the same count of ones, so the number of parts follows that of all tiles.
+    parts = max(TILE_PARTS, tiles.count() // TILES_OF_A_PART)
     here = (tiles.withColumn("near_ones", F.explode(F.sequence("ones", F.col("ones") + radius)))
-            .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(TILE_PARTS - 1))))
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
             .repartition(width, "near_ones", "part"))
     there = (tiles.select(*[F.col(c).alias(f"near_{c}") for c in tiles.columns])
-             .withColumn("part", F.pmod(F.hash("near_tile"), F.lit(TILE_PARTS)))
+             .withColumn("part", F.pmod(F.hash("near_tile"), F.lit(parts)))
              .repartition(width, "near_ones", "part"))
     pairs = (here.join(there, ["near_ones", "part"])
              .where((F.col("ones") < F.col("near_ones")) | (F.col("tile") <= F.col("near_tile")))
@@ -175,7 +178,11 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents, less all but the smallest id of each group of near copies."""
+    """The documents, less all but the smallest id of each group of near copies.
+
+    Documents are told apart by their ids: rows that repeat the smallest id all
+    stay, and so do rows without an id.
+    """
     groups = near_duplicates(docs)
     repeats = groups.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)

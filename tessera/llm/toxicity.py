@@ -35,6 +35,8 @@ MOST_TRAINING_ROWS = 20_000
 FOLDS = 3
 WORD = re.compile(r"[^\W\d_]+")
 STEM_LETTERS = (4, 6)
+# Scripts that are written without spaces: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 # Stems that tell the labels apart best; each stands in this many labelled texts at least.
 MOST_STEMS = 4000
 LEAST_TEXTS = 3
@@ -46,9 +48,11 @@ THRESHOLD = 0.5
 
 
 def stems(text: str | None) -> set[str]:
-    """The first letters of a text's words, in lower case."""
+    """The first letters of a text's words, in lower case; all pairs of letters where no spaces part words."""
     words = set(WORD.findall((text or "").lower()))
-    return {word[:letters] for word in words for letters in STEM_LETTERS}
+    pairs = {word[i:i + 2] for word in words if not word.isascii() and UNSPACED.search(word)
+             for i in range(len(word) - 1)}
+    return {word[:letters] for word in words for letters in STEM_LETTERS} | pairs
 
 
 class Sparse(NamedTuple):
@@ -147,11 +151,11 @@ def fit_models(texts: Sparse, labels: pd.DataFrame, folds: np.ndarray, features:
     return models
 
 
-def telling_stems(rows: DataFrame, most: int = MOST_STEMS) -> dict[str, int]:
-    """The stems whose texts differ most from all texts in their share of the last category."""
-    totals = rows.agg(F.count("*"), F.avg("toxic")).first()
+def telling_stems(rows: DataFrame, category: str, most: int = MOST_STEMS) -> dict[str, int]:
+    """The stems whose texts differ most from all texts in their share of a category."""
+    totals = rows.agg(F.count("*"), F.avg(category)).first()
     share = min(max(totals[1] or 0.0, 1e-6), 1 - 1e-6)
-    counts = (rows.select(F.explode("stems").alias("stem"), "toxic").groupBy("stem")
+    counts = (rows.select(F.explode("stems").alias("stem"), F.col(category).alias("toxic")).groupBy("stem")
               .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
               .where(F.col("texts") >= LEAST_TEXTS))
     surprise = F.abs(F.col("toxic") - F.col("texts") * share) / F.sqrt(F.col("texts") * share * (1 - share))
@@ -159,8 +163,8 @@ def telling_stems(rows: DataFrame, most: int = MOST_STEMS) -> dict[str, int]:
     return {row["stem"]: i for i, row in enumerate(chosen)}
 
 
-def fit_chain(labelled: DataFrame, text_column: str = "text") -> Chain | None:
-    """Fit a chain on a bounded number of texts with a 0/1 column for each of ``CATEGORIES``.
+def fit_chain(labelled: DataFrame, text_column: str = "text", categories: Sequence[str] = CATEGORIES) -> Chain | None:
+    """Fit a chain on a bounded number of texts with a 0/1 column for each category; the last one decides.
 
     Rows with a missing label are left out; missing texts count as empty.
     Equal texts are in the same fold.  A category without examples gets small
@@ -172,11 +176,11 @@ def fit_chain(labelled: DataFrame, text_column: str = "text") -> Chain | None:
             yield pa.RecordBatch.from_arrays([found, *batch.columns[1:]], ["stems", *batch.schema.names[1:]])
 
     text = F.col(text_column)
-    rows = labelled.dropna(subset=list(CATEGORIES)).select(
-        text, F.pmod(F.xxhash64(text), F.lit(FOLDS)).alias("fold"), *[F.col(c).cast("double") for c in CATEGORIES])
-    kinds = ", ".join(f"{c} double" for c in CATEGORIES)
+    rows = labelled.dropna(subset=list(categories)).select(
+        text, F.pmod(F.xxhash64(text), F.lit(FOLDS)).alias("fold"), *[F.col(c).cast("double") for c in categories])
+    kinds = ", ".join(f"`{c}` double" for c in categories)
     rows = saved(rows.mapInArrow(with_stems, f"stems array<string>, fold long, {kinds}"), "toxicity")
-    order = telling_stems(rows)
+    order = telling_stems(rows, categories[-1])
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,7 +194,7 @@ def fit_chain(labelled: DataFrame, text_column: str = "text") -> Chain | None:
     lists = sample["stems"].combine_chunks()
     texts = Sparse(lists.flatten().to_numpy().astype(np.int64),
                    np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), len(lists))
-    labels = sample.select(list(CATEGORIES)).to_pandas()
+    labels = sample.select(list(categories)).to_pandas()
     return Chain(order, fit_models(texts, labels, sample["fold"].to_numpy(), len(order)))
 
 
@@ -202,11 +206,13 @@ def toxicity(text: Column, chain: Chain | None) -> Column:
     if chain is None:
         return F.struct(*[F.lit(None).cast("double").alias(c) for c in CATEGORIES])
 
-    @F.pandas_udf(", ".join(f"{c} double" for c in CATEGORIES))
+    categories = list(chain.models)
+
+    @F.pandas_udf(", ".join(f"`{c}` double" for c in categories))
     def judged(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(np.concatenate(
-            [chain.judge(texts[at:at + 256]) for at in range(0, len(texts), 256)] or [np.zeros((0, len(CATEGORIES)))]),
-            columns=CATEGORIES)
+            [chain.judge(texts[at:at + 256]) for at in range(0, len(texts), 256)] or [np.zeros((0, len(categories)))]),
+            columns=categories)
 
     return judged(text)
 
