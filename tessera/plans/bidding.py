@@ -18,6 +18,7 @@ from tessera.functions.dates import utc_date
 from tessera.functions.text import case_key
 from tessera.operators.apply import map_groups
 from tessera.operators.quantiles import values_at_ranks
+from tessera.operators.ranking import running_totals
 from tessera.session import new_work_dir
 from tessera.sources.tables import bid_log
 
@@ -144,3 +145,41 @@ SELECT bidder_key, recency_days::INT AS recency_days, auctions, amount,
        (1 + 5 * (rank() OVER (ORDER BY amount) - 1) // count(*) OVER ())::INT AS amount_score
 FROM v
 """
+
+
+def overlap_counts(runs: DataFrame, by: str, key: str, first: str, last: str) -> DataFrame:
+    """``key`` and ``others``: how many other runs of the same ``by`` share an instant with each run, ends included.
+
+    No run is compared with another.  All runs overlap this one but those that
+    begin after its end or end before its beginning, so running totals of
+    beginnings and ends in time order give the number, also where a single
+    ``by`` holds most runs.
+    """
+    moments = runs.select(by, key, F.explode(F.array(
+        F.struct(F.col(first).alias("at"), F.lit(1).alias("begins"), F.lit(0).alias("ends")),
+        F.struct(F.col(last).alias("at"), F.lit(0).alias("begins"), F.lit(1).alias("ends")))).alias("m")).select(by, key, "m.*")
+    # Of equal instants beginnings come first: runs that only touch do overlap.
+    counted = running_totals(moments, [by], ["at", "ends"], {"begun": "begins", "ended": "ends"})
+    begun, ended = F.max(F.when(F.col("ends") == 1, F.col("begun"))), F.max(F.when(F.col("begins") == 1, F.col("ended")))
+    return counted.groupBy(key).agg((begun - ended - 1).alias("others"))
+
+
+def auction_rivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many other auctions of the same item ran at the same time as each auction."""
+    runs = bid_log(spark, tables_dir).groupBy("auctionid").agg(
+        F.min(case_key(F.col("item"))).alias("item_key"), F.min("bid_ts").alias("first_bid_ts"),
+        F.max("bid_ts").alias("last_bid_ts"))
+    rivals = overlap_counts(runs, "item_key", "auctionid", "first_bid_ts", "last_bid_ts")
+    return runs.join(rivals, "auctionid").select(
+        "auctionid", "item_key", "first_bid_ts", "last_bid_ts", F.col("others").alias("rivals"))
+
+
+AUCTION_RIVALS_SQL = r"""
+WITH a AS (
+  SELECT auctionid, min(lower(regexp_replace(item, '^\s+|\s+$', '', 'g'))) AS item_key,
+         min(bid_ts) AS first_bid_ts, max(bid_ts) AS last_bid_ts
+  FROM bid_log GROUP BY auctionid)
+SELECT a.*, (SELECT count(*) FROM a AS b WHERE b.item_key = a.item_key AND b.auctionid <> a.auctionid
+             AND b.first_bid_ts <= a.last_bid_ts AND b.last_bid_ts >= a.first_bid_ts) AS rivals
+FROM a
+"""

@@ -751,7 +751,7 @@ def shuffled_columns(rows: DataFrame, columns: Sequence[str], seed: int) -> Data
     spark, folder = rows.sparkSession, new_work_dir(rows.sparkSession, "shuffled")
     mixed = rows.withColumns({"_copy": F.monotonically_increasing_id(), "_one": F.lit(1)})
     mixed = mixed.withColumn("_order", F.xxhash64("_copy", F.lit(seed)))
-    running_totals(mixed, [], ["_order", "_copy"], "_one", "_row").drop("_copy", "_one", "_order").write.parquet(folder)
+    running_totals(mixed, [], ["_order", "_copy"], {"_row": "_one"}).drop("_copy", "_one", "_order").write.parquet(folder)
     numbered = spark.read.parquet(folder)
     total = max(numbered.count(), 1)
     given = F.explode(F.array(*[F.struct(

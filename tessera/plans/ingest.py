@@ -1,4 +1,4 @@
-"""Ingesting bid records: typed load, format round trip and streaming views.
+"""Ingesting records: typed load, format round trip, streaming views and scores.
 
 These jobs write tables and keep progress below the session's shared
 checkpoint folder (``spark.checkpoint.dir``), each run in a fresh subfolder,
@@ -9,11 +9,15 @@ and return the table they produced.  Each is a function of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.functions.keyed import keyed_uniform
 from tessera.session import new_work_dir
 from tessera.sources import formats, typed_load
-from tessera.sources.tables import BID_LOG_SCHEMA, bid_log, table_path
-from tessera.streaming import bid_stream
+from tessera.sources.tables import BID_LOG_SCHEMA, bid_log, screenings, table_path
+from tessera.streaming import bid_stream, screening_risks
+
+SEED = 123
 
 
 def bid_log_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,3 +104,13 @@ h AS (SELECT *, to_timestamp(floor(epoch_us(bid_ts) / 3600000000) * 3600) AS win
 SELECT * EXCLUDE (window_start), window_start, window_start + INTERVAL 1 HOUR AS window_end
 FROM h WHERE ingested_at >= window_start + INTERVAL 25 HOUR
 """
+
+
+def screening_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk of each held-out screening, scored as it arrives by a model trained and saved before."""
+    work = new_work_dir(spark, "screening-risks")
+    paths = screening_risks.ScoringPaths(f"{work}/model", f"{work}/checkpoint", f"{work}/scores")
+    training = keyed_uniform(F.col("screening_id"), SEED) < 0.7
+    screening_risks.train(screenings(spark, tables_dir).where(training), paths.model)
+    screening_risks.start_scoring(spark, table_path(tables_dir, "screenings"), paths, ~training).awaitTermination()
+    return screening_risks.read_scores(spark, paths.scores)

@@ -180,7 +180,7 @@ def gains(scored: DataFrame, order: list[str], positive: Column, parts: int = 10
     Ranks are exact for a table of any size (see ``operators.ranking``).
     """
     rows = running_totals(scored.withColumns({"_one": F.lit(1), "_positive": positive.cast("int")}), [], order,
-                          "_one", "_rank")
+                          {"_rank": "_one"})
     total = rows.agg(F.count("*").alias("_all"), F.coalesce(F.sum("_positive"), F.lit(0)).alias("_positives"))
     counts = (rows.crossJoin(total)  # a single row
               .groupBy(F.ceil(F.col("_rank") * parts / F.col("_all")).cast("int").alias("decile"), "_all", "_positives")

@@ -15,9 +15,10 @@ from duckdb_compare import assert_matches
 from tessera.operators.clusters import fit_clusters, nearest_centre
 from tessera.operators.logistic import LogisticFit, fit_logistic, logistic_table
 from tessera.operators.ranking import average_ranks, medians, running_totals
-from tessera.plans import flowers, housing, prices, screening
+from tessera.plans import bidding, flowers, housing, ingest, prices, screening
 from tessera.session import new_work_dir
 from tessera.sources.tables import HOUSING_NUMERIC, HOUSING_PREDICTORS, SCREENING_MEASURES, bid_log
+from tessera.streaming import screening_risks
 
 
 def newton(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +65,42 @@ def test_a_saved_logistic_model_scores_the_same(spark, sf0001):
     assert rows.where(model.probability() != again.probability()).count() == 0
 
 
+def test_arriving_screenings_are_scored_once_by_the_saved_model(spark, odd, tmp_path):
+    rows = spark.read.parquet(f"{odd}/screenings.parquet")
+    paths = screening_risks.ScoringPaths(*[str(tmp_path / n) for n in ("model", "checkpoint", "scores")])
+    screening_risks.train(rows, paths.model)
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    parts = rows.toPandas()
+    order = np.random.default_rng(3).permutation(len(parts))
+    for step, part in enumerate([*np.array_split(order, 3), order[:40]]):  # the last ones arrive again
+        spark.createDataFrame(parts.iloc[part].astype(object).where(parts.iloc[part].notna(), None), rows.schema
+                              ).coalesce(1).write.parquet(str(tmp_path / f"part-{step}"))
+        (written,) = (tmp_path / f"part-{step}").glob("*.parquet")
+        written.rename(arrivals / f"{step}.parquet")
+        if step != 1:  # two files at once after a stop
+            screening_risks.start_scoring(spark, str(arrivals), paths, files_per_trigger=1).awaitTermination()
+    assert spark.read.parquet(paths.scores).count() == len(parts) + 40
+    got = screening_risks.read_scores(spark, paths.scores).toPandas().set_index("screening_id")["risk"]
+    filled = screening.zero_as_missing_impute(rows).toPandas()
+    b, _ = newton(filled[list(SCREENING_MEASURES)].to_numpy(float), filled["class"].to_numpy(float))
+    want = 1 / (1 + np.exp(-b[0] - filled.set_index("screening_id")[list(SCREENING_MEASURES)].astype(float) @ b[1:]))
+    want = want.groupby(level=0).first()
+    assert got.sort_index().index.tolist() == want.index.tolist()
+    assert got.sort_index().to_numpy() == pytest.approx(want.to_numpy(), rel=1e-6)
+
+
+def test_held_out_screenings_are_scored_from_the_training_ones_alone(spark, odd, tmp_path):
+    got = ingest.screening_stream_scoring(spark, odd).toPandas().set_index("screening_id")["risk"].sort_index()
+    held_out = F.col("screening_id").isin(got.index.tolist())
+    rows = spark.read.parquet(f"{odd}/screenings.parquet")
+    assert 0.2 < len(got) / rows.select("screening_id").distinct().count() < 0.4 and got.between(0, 1).all()
+    rows.withColumn("class", F.when(held_out, 1 - F.col("class")).otherwise(F.col("class"))).write.parquet(
+        str(tmp_path / "screenings.parquet"))
+    again = ingest.screening_stream_scoring(spark, str(tmp_path)).toPandas().set_index("screening_id")["risk"]
+    assert again.sort_index().to_numpy() == pytest.approx(got.to_numpy(), rel=1e-9)
+
+
 def test_gains_equal_a_plain_computation(spark, odd):
     rows = screening.screening_zero_as_missing_impute(spark, odd).withColumn(
         "u", F.conv(F.substring(F.md5(F.concat(F.lit("123:"), F.col("screening_id").cast("string"))), 1, 8), 16, 10)
@@ -110,14 +147,14 @@ def test_ranks_and_medians_with_a_hot_group_and_many_ties(spark):
     ranks = average_ranks(df, ["g"], "v").toPandas().set_index(["g", "v"])["rank"]
     want = rows.assign(rank=rows.groupby("g")["v"].rank()).groupby(["g", "v"])["rank"].first()
     assert ranks.sort_index().to_dict() == pytest.approx(want.to_dict())
-    places = running_totals(df, [], ["v", "g"], "one", "place").toPandas()
+    places = running_totals(df, [], ["v", "g"], {"place": "one"}).toPandas()
     assert sorted(places["place"]) == list(range(1, 5001))
     assert places.sort_values("place")["v"].is_monotonic_increasing
 
 
 def test_ranges_keep_missing_groups_apart(spark):
     rows = spark.createDataFrame([(None, 3), (None, 1), ("a", 2), ("a", 2)], "g string, v int").withColumn("n", F.lit(1))
-    got = running_totals(rows, ["g"], ["v"], "n", "up_to").toPandas()
+    got = running_totals(rows, ["g"], ["v"], {"up_to": "n"}).toPandas()
     assert sorted(zip(got["g"].fillna(""), got["v"], got["up_to"])) == [("", 1, 1), ("", 3, 2), ("a", 2, 1), ("a", 2, 2)]
 
 
@@ -161,6 +198,17 @@ def test_flower_clusters_are_settled_and_ignore_species(spark, odd):
 
 # ------------------------------------------------------------------- auction prices
 
+def test_overlaps_equal_comparing_all(spark):
+    rng = random.Random(8)
+    runs = []
+    for i in range(400):
+        first = rng.randint(0, 60)
+        runs.append((i, "hot" if rng.random() < 0.8 else rng.choice("ab"), first, first + rng.choice([0, 0, 1, 5, 30])))
+    got = dict(map(tuple, bidding.overlap_counts(
+        spark.createDataFrame(runs, "id int, item string, first int, last int"), "item", "id", "first", "last").collect()))
+    assert got == {i: sum(j != i and g == h and a <= d and c <= b for j, h, c, d in runs) for i, g, a, b in runs}
+
+
 @pytest.mark.parametrize("tables", ["sf0001", "odd"])
 def test_price_trend_and_length_test_against_sql(spark, request, tables):
     folder = request.getfixturevalue(tables)
