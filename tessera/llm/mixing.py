@@ -4,7 +4,8 @@ Each source gets a share of all words, at most a few times its own size.  A
 source is first taken whole as often as its target allows; the rest is filled
 with documents in the order of exponential keys: an exponential random number
 divided by the document's quality weight, smallest first (Efraimidis and
-Spirakis), until the running sum of sizes reaches the target.
+Spirakis), until the running sum of sizes reaches the target.  How good a text
+is, a logistic model judges that is fitted on labelled documents.
 
 Keys are spread over buckets of bounded row count, so that the running sum of
 a source of any size is a sum over buckets and one within each bucket.
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.steps import saved
+from tessera.operators.logistic import LogisticFit, fit_logistic
 from tessera.sources.tables import read_table
 
 SHARES = (5, 2, 1)
@@ -25,6 +27,8 @@ MOST_EPOCHS = 3
 # A document of the best quality is drawn this many times as readily as one of the worst.
 MOST_WEIGHT = 4
 SEED = 7
+# The model of quality is fitted on this many labelled documents at most, chosen by a hash of their ids.
+TRAINING_ROWS = 20_000
 BUCKET_ROWS = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -33,10 +37,30 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def quality(text: Column) -> Column:
-    """Share of lower-case and caseless letters in a text: low for tables, junk and shouting."""
-    letters = F.char_length(F.regexp_replace(text, r"[^\p{Ll}\p{Lo}]+", ""))
-    return F.coalesce(F.try_divide(letters, F.char_length(text)), F.lit(0.0))
+def traits(text: Column) -> dict[str, Column]:
+    """What tells prose from tables, junk, shouting and repetition; NULL for a text without characters."""
+    def share(others: str) -> Column:
+        return F.try_divide(F.char_length(F.regexp_replace(text, others, "")), F.char_length(text))
+
+    words = F.split(text, r"[\x20\x09-\x0D]+")
+    return {"small_letters": share(r"[^\p{Ll}\p{Lo}]+"), "capitals": share(r"[^\p{Lu}]+"),
+            "symbols": share(r"[\p{L}\p{M}\p{N}\s]+"),
+            "distinct_words": F.size(F.array_distinct(words)) / F.size(words),
+            "log_length": F.log(F.nullif(F.char_length(text), F.lit(0)))}
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> LogisticFit:
+    """A model of how likely a text is good, from ``labels`` of ``(doc_id, quality)``, 1 for good and 0 for bad.
+
+    Without usable labels every text is as good as any other.
+    """
+    drawn = (labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
+    found = traits(F.col("text"))
+    rows = (docs.select("doc_id", "text").where("text <> ''").join(F.broadcast(drawn), "doc_id")
+            .select(*[c.alias(name) for name, c in found.items()], "quality"))
+    # A few megabytes at most, read once for each step of the fit.
+    return fit_logistic(saved(rows.repartition(4), "quality"), list(found), "quality")
 
 
 def source_targets(sizes: DataFrame, shares: Sequence[float] = SHARES,
@@ -61,13 +85,15 @@ def source_targets(sizes: DataFrame, shares: Sequence[float] = SHARES,
         F.least("most", F.max("level").over(Window.partitionBy()) * F.col("share")).alias("target"))
 
 
-def mix(docs: DataFrame, shares: Sequence[float] = SHARES, most_epochs: float = MOST_EPOCHS,
-        seed: int = SEED, id_column: str = "doc_id", text_column: str = "text",
+def mix(docs: DataFrame, model: LogisticFit | None = None, shares: Sequence[float] = SHARES,
+        most_epochs: float = MOST_EPOCHS, seed: int = SEED, id_column: str = "doc_id", text_column: str = "text",
         source_column: str = "source") -> DataFrame:
     """How often the mix takes each document.
 
     Returns ``doc_id, size, source_size, target, copies, taken`` for every
-    row, ``taken`` being ``copies * size`` words.  A document is taken whole or
+    row, ``taken`` being ``copies * size`` words.  Where a source is drawn in
+    part, texts that ``model`` (see ``fit_quality``) finds good are drawn more
+    readily; without a model, texts of many small letters are.  A document is taken whole or
     not at all in each epoch, so a source may miss its target by a part of the
     last document drawn.  Missing texts have no words; a missing source is
     a source of its own.  The draw depends on the seed and the id only; rows
@@ -77,9 +103,12 @@ def mix(docs: DataFrame, shares: Sequence[float] = SHARES, most_epochs: float =
     buckets = max(1, docs.count() // BUCKET_ROWS)
     text, doc_id = F.col(text_column), F.col(id_column)
     uniform = (F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) + 0.5) / float(2 ** 53)
-    weight = 1 + (MOST_WEIGHT - 1) * quality(text)
-    rows = docs.select(doc_id.alias("doc_id"), F.col(source_column).alias("source"),
-                       word_count(text).alias("size"), (-F.log(uniform) / weight).alias("key"))
+    # Rounded, so that the last digits of a fit, which depend on the order of sums, don't change the draw.
+    quality = F.coalesce(F.round(model.probability(), 2) if model else F.col("small_letters"), F.lit(0.0))
+    rows = docs.select(doc_id.alias("doc_id"), F.col(source_column).alias("source"), word_count(text).alias("size"),
+                       uniform.alias("uniform"), *[c.alias(name) for name, c in traits(text).items()])
+    rows = rows.select("doc_id", "source", "size",
+                       (-F.log("uniform") / (1 + (MOST_WEIGHT - 1) * quality)).alias("key"))
     # Weights are 1 at least, so no bucket gets more than MOST_WEIGHT times the mean.
     rows = saved(rows.withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * buckets)), "mix")
 
@@ -111,13 +140,14 @@ def mix(docs: DataFrame, shares: Sequence[float] = SHARES, most_epochs: float =
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mix all documents by source."""
-    return mix(read_table(spark, tables_dir, "documents"))
+    """Mix all documents by source, the better ones first."""
+    docs = read_table(spark, tables_dir, "documents")
+    return mix(docs, fit_quality(docs, read_table(spark, tables_dir, "labels")))
 
 
-def mixed(docs: DataFrame) -> DataFrame:
+def mixed(docs: DataFrame, model: LogisticFit | None = None) -> DataFrame:
     """The documents as the mix takes them: each as often as it has copies."""
-    copies = mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    copies = mix(docs, model).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     taken = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -58,6 +58,38 @@ def test_mix_takes_whole_epochs_first_and_comes_near_its_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_quality_is_learned_from_labels(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    model = mixing.fit_quality(docs, labels.where(~held_out))
+    found = mixing.traits(F.col("text"))
+    judged = docs.where("text <> ''").join(labels.where(held_out), "doc_id").select(
+        "quality", *[c.alias(name) for name, c in found.items()]).select("quality", model.probability().alias("p")).toPandas()
+    ranks, good = judged["p"].rank(), judged["quality"] == 1
+    above = ranks[good].sum() - good.sum() * (good.sum() + 1) / 2
+    assert above / (good.sum() * (~good).sum()) > 0.9  # share of pairs of a good and a bad text in the right order
+    nothing = mixing.fit_quality(docs, labels.limit(0))
+    assert {r.p for r in spark.range(2).select(*[F.lit(None).cast("double").alias(n) for n in found]).select(
+        nothing.probability().alias("p")).collect()} == {0.5}
+
+
+def test_a_partial_draw_takes_the_smallest_weighted_keys(spark):
+    # Texts of ten words each: prose and made-up junk.
+    texts = ["only good words are found in this text of ten", "$$ ## 11 %% $$ ## 22 %% $$ ##"]
+    docs = spark.createDataFrame([(i, texts[i % 2], "abc"[i % 3]) for i in range(6000)], "doc_id long, text string, source string")
+    labels = docs.select("doc_id", (1 - F.col("doc_id") % 2).cast("int").alias("quality"))
+    model = mixing.fit_quality(docs, labels)
+    got = mixing.mix(docs, model).toPandas().set_index("doc_id")
+    uniform = docs.select("doc_id", ((F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(mixing.SEED)), 11) + 0.5)
+                                     / 2.0 ** 53).alias("u")).toPandas().set_index("doc_id")["u"]
+    for source in range(3):
+        part = got[got.index % 3 == source]
+        epochs, rest = divmod(part["target"].iloc[0] / 10, len(part))
+        key = -np.log(uniform[part.index]) / np.where(part.index % 2 == 0, 4, 1)
+        drawn = set(key.sort_values().index[:round(rest)])
+        assert part["copies"].to_dict() == {i: int(epochs) + (i in drawn) for i in part.index}
+
+
 def test_permutation_is_one_to_one_and_invertible():
     for rows in (1, 2, 3, 17, 1000, 4097):
         permutation = sharding.Permutation(rows, seed=3)
