@@ -32,8 +32,8 @@ def black_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents as often as the mix of sources does."""
-    return mixing.mixed(docs)
+    """Take documents as often as the mix of sources does, the better ones first."""
+    return mixing.mixed(docs, mixing.fit_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
