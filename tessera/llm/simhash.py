@@ -15,10 +15,12 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tessera.llm.components import connected_components
 from tessera.llm.steps import saved, shuffle_width, spread_join
@@ -177,12 +179,43 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents, less all but the smallest id of each group of near copies.
+def keep_one_of_each(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """One document of each group of near copies: the one with the smallest id.
 
-    Documents are told apart by their ids: rows that repeat the smallest id all
-    stay, and so do rows without an id.
+    Rows without an id stay only if no row of their group has one.  Rows that
+    repeat an id are told apart by their fingerprints; of those that are equal
+    in both, one stays.  Missing texts count as empty, and all other columns
+    are kept as they are.  An empty table gives no rows.
     """
-    groups = near_duplicates(docs)
-    repeats = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    prints = saved(fingerprints(docs), "simhash")
+    classes = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    # Fingerprints stand for themselves here, so that a repeated id doesn't join two groups.
+    linked = connected_components(near_links(classes.select("bits", F.col("bits").alias("first_id")), radius))
+    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "bits")).alias("first")
+    staying = (classes.join(linked, classes["bits"] == linked["node"], "left")
+               .groupBy(F.coalesce("component", "bits")).agg(first)
+               .select(F.col("first.first_id").alias("staying_id"), F.col("first.bits").alias("staying_bits")))
+
+    pairs = prints.groupBy("doc_id", "bits").agg(F.count("*").alias("rows"))
+    stays = (F.col("bits") == F.col("staying_bits")) & F.col("doc_id").eqNullSafe(F.col("staying_id"))
+    ids = saved(pairs.join(staying, stays, "left").groupBy("doc_id").agg(
+        F.sum("rows").alias("rows"), F.collect_set("staying_bits").alias("staying_bits"))
+        .where("rows > 1 or doc_id is null or size(staying_bits) = 0"), "near-copies")
+    kept = docs.where("doc_id is not null").join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+    shared = ids.select(F.col("doc_id").alias("shared_id"), F.explode("staying_bits").alias("shared_bits"))
+    if shared.isEmpty():
+        return kept
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    some = shared.select("shared_id").distinct()
+    rows = rows.join(some, F.col("row.doc_id").eqNullSafe(F.col("shared_id")), "left_semi")
+    rows = rows.withColumn("bits", _bits_of(F.col("row.text").cast("binary")))
+    rows = rows.join(shared, (F.col("bits") == F.col("shared_bits"))
+                     & F.col("row.doc_id").eqNullSafe(F.col("shared_id")), "left_semi")
+    one = rows.groupBy("row.doc_id", "bits").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return kept.unionByName(one.select("row.*"))
+
+
+@F.pandas_udf(LongType())
+def _bits_of(texts: pd.Series) -> pd.Series:
+    return pd.Series(np.array([text_fingerprint(text) for text in texts], np.uint64).view(np.int64))

@@ -66,6 +66,19 @@ def test_near_copies_match_all_pairs(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_repeated_and_missing_ids(spark):
+    a, b, c, d = ("alpha beta gamma delta epsilon", "one two three four five six", "red green blue white", "lone words")
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (2, a, "x"), (None, a, "x"),  # one group, its id repeated
+            (1, b, "x"), (3, b, "x"), (4, b, "x"),                               # other texts under the same id
+            (4, c, "x"), (None, d, "x"), (None, d, "x"), (5, None, "x"), (6, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, bits string")
+    kept = simhash.keep_one_of_each(docs.repartition(4))
+    assert kept.columns == docs.columns
+    found = kept.collect()
+    assert sorted(((r.doc_id or 0, r.text or "") for r in found)) == [(0, d), (1, a), (1, b), (4, c), (5, "")]
+    assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
+
+
 def test_tile_links_connect_what_all_pairs_connect():
     rng = np.random.default_rng(1)
     near = rng.integers(0, 2**63, dtype=np.uint64) ^ (np.uint64(1) << rng.integers(0, 64, 150, dtype=np.uint64))
