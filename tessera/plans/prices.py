@@ -23,6 +23,8 @@ from tessera.sources.tables import bid_log
 
 SEED = 123
 _DAY_US = 86_400_000_000
+# A list of so many groups, on average at most, takes 2 MB.
+_GROUPS_IN_A_LIST = 250_000
 
 
 def auction_prices(bids: DataFrame, *more: Column) -> DataFrame:
@@ -133,34 +135,57 @@ FROM h
 """
 
 
+def texts_less_one_character(rows: DataFrame, by: str, text: str) -> DataFrame:
+    """Each text whole and without each of its characters, as hashes: ``text, part, groups, place, rest``.
+
+    A text goes there once for all its values of ``by``: ``groups`` lists them,
+    in parts of a bounded length.  ``place`` is 0 for the whole text, otherwise
+    the missing character's, below 0 where the character before it is the same.
+    """
+    groups = rows.agg(F.approx_count_distinct(by)).first()[0]
+    part = F.pmod(F.xxhash64(by), F.lit(1 + groups // _GROUPS_IN_A_LIST))
+    texts = rows.where(F.char_length(text) > 0).groupBy(F.col(text).alias("text"), part.alias("part")).agg(
+        F.collect_set(by).alias("groups"))
+
+    def chars(start: Column | int, length: Column | int) -> Column:
+        return F.substring("text", start, length)
+
+    def without(i: Column) -> Column:
+        repeats = (i > 1) & (chars(i, 1) == chars(i - 1, 1))
+        return F.struct(F.when(repeats, -i).otherwise(i).alias("place"),
+                        F.xxhash64(F.concat(chars(1, i - 1), chars(i + 1, F.char_length("text")))).alias("rest"))
+
+    whole = F.struct(F.lit(0).alias("place"), F.xxhash64("text").alias("rest"))
+    pieces = F.concat(F.array(whole), F.transform(F.sequence(F.lit(1), F.char_length("text")), without))
+    return texts.select("*", F.explode(pieces).alias("piece")).select("text", "part", "groups", "piece.*")
+
+
 def one_edit_pairs(rows: DataFrame, by: str, text: str) -> DataFrame:
     """Pairs ``(by, a, b)`` of texts of the same ``by`` that one inserted, deleted or replaced character tells apart.
 
-    ``rows`` holds each text once for each ``by``.  Nothing is compared with
-    everything: replacing a character leaves the texts equal without it, and
-    inserting one leaves one text equal to the other without it, so pairs meet
-    on hashes of texts that lack one character.  ``a`` sorts before ``b``.
+    Repeated rows count once; ``a`` sorts before ``b``.  Nothing is compared
+    with everything: replacing a character leaves the texts equal without it,
+    and inserting one leaves one text equal to the other without it, so texts
+    meet on hashes of what is left without one character.
     """
-    without = F.transform(F.sequence(F.lit(1), F.char_length(text)), lambda i: F.struct(
-        i.alias("place"), F.xxhash64(F.substring(F.col(text), F.lit(1), i - 1),
-                                     F.substring(F.col(text), i + 1, F.char_length(text))).alias("rest")))
-    pieces = rows.where(F.char_length(text) > 0).select(by, F.col(text).alias("a"), without.alias("without"))
-    replaced = pieces.select(by, "a", F.explode("without").alias("gap")).select(by, "a", "gap.*")
-    same_length = replaced.join(replaced.withColumnRenamed("a", "b"), [by, "place", "rest"]).where("a < b")
-    # The shorter text cut at the same place in two, so that equal texts have equal hashes.
-    halves = F.transform(F.sequence(F.lit(1), F.char_length(text) + 1), lambda i: F.struct(
-        i.alias("place"), F.xxhash64(F.substring(F.col(text), F.lit(1), i - 1),
-                                     F.substring(F.col(text), i, F.char_length(text))).alias("rest")))
-    whole = rows.where(F.char_length(text) > 0).select(by, F.col(text).alias("b"), F.explode(halves).alias("gap")).select(
-        by, "b", "gap.*")
-    longer = replaced.join(whole, [by, "place", "rest"]).where(F.char_length("a") == F.char_length("b") + 1).select(
-        by, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return same_length.select(by, "a", "b").unionByName(longer).where(F.levenshtein("a", "b") == 1)
+    pieces = texts_less_one_character(rows, by, text)
+    x, y = pieces.alias("x"), pieces.alias("y")
+    x_place, y_place = F.col("x.place"), F.col("y.place")
+    longer = F.char_length("x.text") - F.char_length("y.text")
+    replaced = (x_place * y_place != 0) & (F.abs(x_place) == F.abs(y_place)) & (longer == 0) & (
+        F.col("x.text") < F.col("y.text"))
+    # Any character of a run leaves the same text: the first stands for all.
+    inserted = (x_place > 0) & (y_place == 0) & (longer == 1)
+    # Sizes are estimated before texts are multiplied, so small estimates would broadcast too much.
+    pairs = x.hint("merge").join(y, (F.col("x.rest") == F.col("y.rest")) & (F.col("x.part") == F.col("y.part"))
+                                 & (replaced | inserted) & (F.levenshtein("x.text", "y.text", 1) == 1))
+    return pairs.select(F.explode(F.array_intersect("x.groups", "y.groups")).alias(by),
+                        F.least("x.text", "y.text").alias("a"), F.greatest("x.text", "y.text").alias("b"))
 
 
 def twin_bidder_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bidders in the same auction whose handles differ by one character, and in how many auctions they meet."""
     met = bid_log(spark, tables_dir).select("auctionid", case_key(F.col("bidder")).alias("bidder")).where(
-        "bidder <> ''").distinct()
+        "bidder <> ''")
     return one_edit_pairs(met, "auctionid", "bidder").groupBy(
         F.col("a").alias("bidder_a"), F.col("b").alias("bidder_b")).agg(F.count("*").alias("shared_auctions"))

@@ -259,6 +259,18 @@ def test_one_edit_pairs_equal_comparing_all(spark):
     assert got == want and max(got.values()) == 1
 
 
+def test_texts_are_taken_apart_once_for_all_their_groups(spark, monkeypatch):
+    # Made-up handles, each in 40 auctions and in each of them twice.
+    names = ["otter1", "otter12", "heron"]
+    rows = spark.createDataFrame([(k, name) for k in range(40) for name in names] * 2, "k int, name string")
+    assert prices.texts_less_one_character(rows, "k", "name").count() == sum(len(name) + 1 for name in names)
+    want = Counter((k, "otter1", "otter12") for k in range(40))
+    assert Counter(map(tuple, prices.one_edit_pairs(rows, "k", "name").collect())) == want
+    monkeypatch.setattr(prices, "_GROUPS_IN_A_LIST", 10)  # more lists than one for each text
+    assert prices.texts_less_one_character(rows, "k", "name").select("part").distinct().count() > 1
+    assert Counter(map(tuple, prices.one_edit_pairs(rows, "k", "name").collect())) == want
+
+
 # ------------------------------------------------------- comparing and explaining models
 
 def complete(spark, folder) -> pd.DataFrame:
