@@ -1,10 +1,12 @@
 """Writing a table in other formats and checking it reads back unchanged.
 
 JSON and ORC folders are written and read back with the declared schema.
-Timestamps are written to JSON with microseconds so nothing is rounded.
+Timestamps are written to JSON with microseconds so nothing is rounded, and
+JSON files are compressed: every row repeats the column names.
 Equality is checked as multisets of rows (repeats counted, NULL equal to
-NULL) with one aggregation: rows of both sides are tagged +1 and -1, grouped
-by all columns, and any group not summing to zero is a difference.
+NULL) with one aggregation for all formats: rows count +1 in the table and -1
+in a format, grouped by all columns, and any group not summing to zero is a
+difference.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ EXACT_SUM = "decimal(38,9)"
 def write_format(df: DataFrame, fmt: str, path: str) -> None:
     writer = df.write.format(fmt)  # a new folder; an existing one is an error
     if fmt == "json":
-        writer = writer.option("timestampFormat", TIMESTAMP_FORMAT)
+        writer = writer.option("timestampFormat", TIMESTAMP_FORMAT).option("compression", "gzip")
     writer.save(path)
 
 
@@ -35,13 +37,15 @@ def read_format(spark: SparkSession, fmt: str, path: str, schema: T.StructType)
     return reader.load(path)
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when both tables hold the same rows the same number of times."""
-    cols = a.columns
-    tagged = (a.select(*cols, F.lit(1).alias("_side"))
-              .unionByName(b.select(*cols, F.lit(-1).alias("_side"))))
-    diff = tagged.groupBy(*cols).agg(F.sum("_side").alias("d")).where(F.col("d") != 0)
-    return diff.isEmpty()
+def same_rows(df: DataFrame, *others: DataFrame) -> list[bool]:
+    """For each other table, whether it holds the rows of ``df``, each the same number of times."""
+    cols, diffs = df.columns, [f"_diff_{i}" for i in range(len(others))]
+    tagged = df.select(*cols, *(F.lit(1).alias(d) for d in diffs))
+    for i, other in enumerate(others):
+        tagged = tagged.unionByName(other.select(*cols, *(F.lit(-1 if d == diffs[i] else 0).alias(d) for d in diffs)))
+    found = tagged.groupBy(*cols).agg(*(F.sum(d).alias(d) for d in diffs)).agg(
+        *(F.count_if(F.col(d) != 0) for d in diffs)).first()
+    return [n == 0 for n in found]
 
 
 def roundtrip_report(spark: SparkSession, df: DataFrame, schema: T.StructType, folder: str,
@@ -50,12 +54,10 @@ def roundtrip_report(spark: SparkSession, df: DataFrame, schema: T.StructType, f
 
     The first row describes ``df`` itself as read (format ``parquet``).
     """
-    frames = [("parquet", df, True)]
     for fmt in formats:
-        path = f"{folder}/{fmt}"
-        write_format(df, fmt, path)
-        back = read_format(spark, fmt, path, schema)
-        frames.append((fmt, back, same_rows(df, back)))
+        write_format(df, fmt, f"{folder}/{fmt}")
+    back = [read_format(spark, fmt, f"{folder}/{fmt}", schema) for fmt in formats]
+    frames = [("parquet", df, True), *zip(formats, back, same_rows(df, *back))]
     stats = [
         frame.agg(F.lit(fmt).alias("format"), F.count("*").alias("rows"),
                   F.count_distinct(key).alias(f"{key}s"),

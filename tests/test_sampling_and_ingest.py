@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.sampling import keyed_sample, keyed_split
 from tessera.plans import housing, ingest
-from tessera.sources import csv, typed_load, versions
+from tessera.sources import csv, formats, typed_load, versions
 from tessera.sources.tables import BID_LOG_SCHEMA
 from tessera.streaming import bid_stream
 
@@ -64,6 +64,27 @@ def test_format_roundtrip_reports_equal_rows(spark, odd):
     assert len({(r.rows, r.bid_ids, r.bid_sum) for r in rows}) == 1
 
 
+def test_written_json_takes_less_room_than_its_text(spark):
+    rows = spark.range(20_000).select("id", F.lit("5 day auction").alias("auction_type"))
+    folder = f"{_fresh('json')}/rows"
+    formats.write_format(rows, "json", folder)
+    size = sum(os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder) if f.startswith("part-"))
+    text = rows.agg(F.sum(F.length(F.to_json(F.struct("*"))) + 1)).first()[0]
+    assert size < text / 4
+    assert formats.same_rows(rows, formats.read_format(spark, "json", folder, rows.schema)) == [True]
+
+
+def test_same_rows_tells_which_tables_differ(spark):
+    def table(*rows):
+        return spark.createDataFrame([*rows], "a int, b string")
+
+    one, two, empty = (1, "x"), (2, None), (None, None)
+    assert formats.same_rows(
+        table(one, one, two, empty), table(empty, one, two, one), table(one, two, two, empty), table(one, two, empty),
+        table(one, one, two, empty, empty), table(two, one, one, empty)) == [True, False, False, False, True]
+    assert formats.same_rows(table(), table(one), table()) == [False, True]
+
+
 def test_typed_load_is_idempotent_and_quarantines(spark, odd):
     work = _fresh("typed")
     source = os.path.join(odd, "bid_log.parquet")
